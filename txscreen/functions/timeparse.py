@@ -15,16 +15,10 @@ ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d
 
 def iso_event_time(text: Column) -> Column:
     """Parse ``text`` into a UTC TIMESTAMP, or NULL when it is not ISO-8601."""
-    ok = text.rlike(ISO_PATTERN)
-    date = F.regexp_extract(text, ISO_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_PATTERN, 2)
-    frac = F.regexp_extract(text, ISO_PATTERN, 3)
+    local = F.regexp_replace(text, ISO_PATTERN, "$1 $2$3")
     zone = F.regexp_extract(text, ISO_PATTERN, 4)
-    digits = F.rpad(F.when(frac == "", F.lit("")).otherwise(F.substring(frac, 2, 6)), 6, "0")
-    canon = F.concat(
-        date, F.lit(" "), clock, F.lit("."), digits, F.when(zone == "", F.lit("Z")).otherwise(zone)
-    )
-    return F.when(ok, F.try_to_timestamp(canon, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    canon = F.concat(local, F.when(zone == "", F.lit("Z")).otherwise(zone))
+    return F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(canon, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")))
 
 
 def iso_zone_kind(text: Column) -> Column:
