@@ -79,8 +79,21 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         .when(~fields_ok, F.lit("bad_field"))
         .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
     )
+    bad_ts_shape = F.col("_t_timestamp").isin("object", "array", "boolean")
+    # The stateless detector also accepts a null amount and never parses the time.
+    error_stateless = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.col("_utf8"), F.lit("not_utf8"))
+        .when(v.isNull(), F.lit("invalid_json"))
+        .when(~F.col("_obj"), F.lit("not_object"))
+        .when(~(amount_ok | (types["amount"] == "null")), F.lit("bad_amount"))
+        .when(~fields_ok, F.lit("bad_field"))
+        .when(bad_ts_shape, F.lit("bad_timestamp"))
+    )
     return df.select(
         *[c for c in raw.columns],
+        error_stateless.alias("error_stateless"),
+        F.when(~bad_ts_shape, P.field_text(v, "timestamp")).alias("timestamp_text"),
         "value_text",
         "_v",
         "_obj",
