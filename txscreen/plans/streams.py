@@ -95,3 +95,46 @@ def detect_stateless_stream(spark: SparkSession, base_dir: str, cfg: RuleConfig
     out = new_run_dir(spark, "detect-stateless-stream")
     run_stateless_stream(spark, topic_path(base_dir), out, cfg)
     return J.read_output(spark, f"{out}/out", "alerts", STATELESS_ALERTS_SCHEMA)
+
+
+def stream_user_history(spark: SparkSession, base_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Per-message velocity and rising-amount flags from the streaming detector's state."""
+    utc_session(spark)
+    out = new_run_dir(spark, "stream-user-history")
+    stream = J.read_topic_files(spark, topic_path(base_dir))
+    J.start_full_stream(stream, f"{out}/out", f"{out}/checkpoint", cfg, write_evaluated=True).awaitTermination()
+    return J.read_output(
+        spark, f"{out}/out", "evaluated",
+        "kafka_partition int, kafka_offset bigint, user_id string, event_time timestamp, "
+        "effective_time timestamp, velocity_flag boolean, rapid_flag boolean",
+    )
+
+
+def stream_velocity_watermarked(spark: SparkSession, base_dir: str, lateness: str = "10 minutes",
+                                cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Event-time velocity on the topic stream with a lateness bound and expiring state."""
+    utc_session(spark)
+    out = new_run_dir(spark, "stream-velocity-wm")
+    stream = J.read_topic_files(spark, topic_path(base_dir))
+    J.start_watermarked_velocity(stream, f"{out}/out", f"{out}/checkpoint", lateness, cfg).awaitTermination()
+    return J.read_output(
+        spark, f"{out}/out", "velocity",
+        "kafka_partition int, kafka_offset bigint, user_id string, event_time timestamp, trailing_count bigint, flag boolean",
+    )
+
+
+def alerts_per_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute alert counts by label, maintained from the alert topic stream."""
+    utc_session(spark)
+    out = new_run_dir(spark, "alerts-per-minute")
+    stream = J.read_topic_files(spark, topic_path(base_dir, "alert_topic"))
+    J.start_alert_minute_counts(stream, f"{out}/out", f"{out}/checkpoint").awaitTermination()
+    return J.minute_count_totals(spark, f"{out}/out")
+
+
+def start_live_stream(spark: SparkSession, source_dir: str, out_dir: str, cfg: RuleConfig = DEFAULT_RULES):
+    """Five-rule stream that skips the files already landed at its first start."""
+    utc_session(spark)
+    stream = spark.readStream.schema(J.TOPIC_SCHEMA).parquet(source_dir).select("*", "_metadata")
+    live = J.live_marker_filter(spark, stream, f"{out_dir}/live_since")
+    return J.start_full_stream(live, f"{out_dir}/out", f"{out_dir}/checkpoint", cfg)

@@ -373,3 +373,54 @@ def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAUL
         F.filter(all_times, lambda t: t > lower).alias("times"),
         all_amounts.alias("amounts"),
     )
+
+
+# --- keyed tables ---------------------------------------------------------
+
+
+def stateless_decoded(spark, base_dir) -> DataFrame:
+    """Messages the three-rule detector can read (null amount allowed, time unparsed)."""
+    c = _classified(spark, base_dir).where(F.col("error_stateless").isNull())
+    return c.select(
+        "kafka_partition", "kafka_offset", "transaction_id", "user_id", "amount", "country",
+        F.col("timestamp_text").alias("timestamp"),
+    )
+
+
+def archive_rows_from_topic(decoded: DataFrame) -> DataFrame:
+    """Typed archive rows with the UTC event date of their time text (NULL when unparsable)."""
+    from txscreen.functions.timeparse import iso_event_time
+
+    return decoded.withColumn("event_date", F.to_date(iso_event_time(F.col("timestamp"))))
+
+
+def topic_to_archive_load(spark, base_dir, table_dir: str | None = None) -> DataFrame:
+    """Land decoded messages as a typed table partitioned by event date.
+
+    Reloading offsets already present adds nothing (rows are keyed by
+    partition and offset).  Returns the table after the load.
+    """
+    from txscreen.session import new_run_dir
+    from txscreen.sinks.tables import append_new_keys, read_table
+
+    table_dir = table_dir or new_run_dir(spark, "archive-load")
+    rows = archive_rows_from_topic(stateless_decoded(spark, base_dir))
+    append_new_keys(rows, table_dir, list(T.KAFKA_KEY), partition_by=("event_date",))
+    return read_table(spark, table_dir)
+
+
+def alert_table_upsert(spark, base_dir, table_dir: str | None = None, runs: int = 2,
+                       cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Screen the topic ``runs`` times and merge each run's alerts by message key.
+
+    Reruns and replays never duplicate an alert; a rerun's row replaces the
+    earlier one (newer ``detected_at``).  Returns the table after the last run.
+    """
+    from txscreen.session import new_run_dir
+    from txscreen.sinks.tables import merge_into_table, read_table
+
+    table_dir = table_dir or new_run_dir(spark, "alert-table")
+    for _ in range(runs):
+        alerts = topic_alerts_arrival_order(spark, base_dir, cfg=cfg).drop("extras")
+        merge_into_table(alerts, table_dir, list(T.KAFKA_KEY), "detected_at")
+    return read_table(spark, table_dir)

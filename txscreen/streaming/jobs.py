@@ -20,7 +20,14 @@ from txscreen.operators.history import user_key
 from txscreen.operators.reasons import TX_COLUMNS, clock_column, labelled, reasons_positional
 from txscreen.sinks.messages import alert_lines, full_alert_messages_with_extras, stateless_alert_messages
 from txscreen.sources import topic as T
-from txscreen.streaming.state import OUTPUT_SCHEMA, STATE_SCHEMA, make_state_function
+from txscreen.streaming.state import (
+    OUTPUT_SCHEMA,
+    STATE_SCHEMA,
+    WATERMARKED_OUTPUT_SCHEMA,
+    WATERMARKED_STATE_SCHEMA,
+    make_state_function,
+    make_watermarked_velocity_function,
+)
 
 TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
 # How long landed copies of a message are remembered for de-duplication.
@@ -189,6 +196,17 @@ FULL_ALERT_COLUMNS = (
 )
 
 
+EVALUATED_COLUMNS = (
+    "kafka_partition",
+    "kafka_offset",
+    "user_id",
+    "event_time",
+    "effective_time",
+    "velocity_flag",
+    "rapid_flag",
+)
+
+
 def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
@@ -216,17 +234,18 @@ def start_full_stream(
     snapshot: DataFrame | None = None,
     trigger: dict | None = None,
     log_to_console: bool = False,
+    write_evaluated: bool = False,
 ) -> StreamingQuery:
     """Run the five-rule detector on a stream.
 
     Writes per micro-batch: ``alerts`` (Parquet), ``alert_messages`` (JSON
     lines in the full detector's format), ``alert_log`` (text lines) and
-    ``rejected`` (Parquet dead letters).
+    ``rejected`` (Parquet dead letters); with ``write_evaluated`` also the
+    per-message history flags (``evaluated``).
     """
     results = screen_full_stream(stream, cfg, snapshot)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         try:
             alerts, rejected = full_outputs(batch)
@@ -241,10 +260,13 @@ def start_full_stream(
                 for row in lines.toLocalIterator():
                     print(row.line, flush=True)
             rejected.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
+            if write_evaluated:
+                batch.where(F.col("kind") == "evaluated").select(*EVALUATED_COLUMNS).write.mode("overwrite").parquet(
+                    _batch_path(f"{out_dir}/evaluated", batch_id)
+                )
             alerts.unpersist()
         finally:
             batch.unpersist()
-        del spark
 
     return (
         results.writeStream.foreachBatch(write_batch)
@@ -324,3 +346,108 @@ def read_output(spark: SparkSession, out_dir: str, name: str, schema: str | None
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(f"{out_dir.rstrip('/')}/{name}").drop("batch")
+
+
+def start_watermarked_velocity(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    lateness: str = "10 minutes",
+    cfg: RuleConfig = DEFAULT_RULES,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Event-time velocity with a lateness bound; per-user state expires."""
+    c = T.classify_transactions(stream).where(F.col("error").isNull())
+    rows = (
+        c.select(
+            user_key(F.col("user_id")).alias("_ukey"),
+            "kafka_partition",
+            "kafka_offset",
+            "user_id",
+            "event_time",
+            F.unix_micros("event_time").alias("event_us"),
+        )
+        .withWatermark("event_time", lateness)
+        .dropDuplicates(["kafka_partition", "kafka_offset", "event_time"])
+    )
+    out = rows.groupBy("_ukey").applyInPandasWithState(
+        make_watermarked_velocity_function(cfg),
+        WATERMARKED_OUTPUT_SCHEMA,
+        WATERMARKED_STATE_SCHEMA,
+        "append",
+        "EventTimeTimeout",
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select(
+            "kafka_partition", "kafka_offset", "user_id", F.timestamp_micros("event_us").alias("event_time"),
+            "trailing_count", "flag",
+        ).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/velocity", batch_id))
+
+    return (
+        out.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def start_alert_minute_counts(
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Per-minute alert counts by label from the alert topic stream.
+
+    Each micro-batch writes its partial counts (idempotently, by batch id) and
+    the updated running totals of the minutes it touched.  Totals are the sum
+    of partial counts, so nothing arriving late is ever dropped.
+    """
+    from txscreen.sources import alerts as A
+
+    decoded = A.classify_alerts(dedup_messages(stream)).where(F.col("error").isNull())
+    tagged = decoded.select(
+        F.date_trunc("minute", "kafka_ts").alias("minute"),
+        F.explode(F.concat(F.array_distinct("labels"), F.array(F.lit("ALL")))).alias("label"),
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        partial = batch.groupBy("minute", "label").agg(F.count(F.lit(1)).alias("alerts"))
+        partial.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/partial", batch_id))
+        everything = spark.read.parquet(f"{out_dir}/partial").where(F.col("batch") <= batch_id)
+        touched = partial.select("minute", "label")
+        totals = everything.join(touched, ["minute", "label"], "left_semi").groupBy("minute", "label").agg(
+            F.sum("alerts").alias("alerts")
+        )
+        totals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/updates", batch_id))
+
+    return (
+        tagged.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def minute_count_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-minute totals: the sum of every batch's partial counts."""
+    partial = spark.read.schema("minute timestamp, label string, alerts bigint, batch long").parquet(f"{out_dir}/partial")
+    return partial.groupBy("minute", "label").agg(F.sum("alerts").cast("long").alias("alerts"))
+
+
+def live_marker_filter(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
+    """Skip the backlog present at the first start of a file-landed topic.
+
+    The first start records its start time in ``marker_dir``; every later
+    restart reuses it, and only files modified after it are screened.  (On
+    Kafka use ``read_topic_kafka(..., starting="latest")`` instead.)
+    """
+    import time
+
+    from txscreen.sinks.tables import latest_version, _set_latest
+
+    since = latest_version(spark, marker_dir)
+    if since is None:
+        since = int(time.time() * 1000)
+        _set_latest(spark, marker_dir, since)
+    cutoff = F.timestamp_millis(F.lit(since))
+    return stream.where(F.col("_metadata.file_modification_time") > cutoff).drop("_metadata")

@@ -120,3 +120,47 @@ def make_state_function(rule_cfg):
         yield out
 
     return evaluate
+
+
+WATERMARKED_STATE_SCHEMA = "times array<long>"
+WATERMARKED_OUTPUT_SCHEMA = (
+    "kafka_partition int, kafka_offset long, user_id string, event_us long, trailing_count long, flag boolean"
+)
+
+
+def make_watermarked_velocity_function(rule_cfg):
+    """Event-time velocity with bounded lateness and state expiry.
+
+    State keeps the user's event times inside the trailing window of the
+    latest one; once the watermark passes the latest time plus the window, no
+    later row can count them and the state is dropped.  Rows older than the
+    watermark never reach the function (Spark filters them).
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cfg = Limits.of(rule_cfg)
+    window_ms = cfg.velocity_window_us // 1000
+
+    def evaluate(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        pdf = pdf.sort_values(["event_us", "kafka_partition", "kafka_offset"], kind="mergesort")
+        times = [int(t) for t in state.get[0]] if state.exists else []
+        counts = []
+        for t in pdf["event_us"].tolist():
+            t = int(t)
+            times.append(t)
+            counts.append(sum(1 for x in times if t - cfg.velocity_window_us < x <= t))
+        latest = max(times)
+        times = sorted(x for x in times if x > latest - cfg.velocity_window_us)
+        state.update((times,))
+        state.setTimeoutTimestamp(latest // 1000 + window_ms)
+        out = pdf[["kafka_partition", "kafka_offset", "user_id", "event_us"]].copy()
+        out["trailing_count"] = counts
+        out["flag"] = [c > cfg.velocity_max_count for c in counts]
+        yield out
+
+    return evaluate
