@@ -40,7 +40,7 @@ def is_object_text(text: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The variant at top-level key ``name`` (SQL NULL when the key is absent)."""
-    return F.variant_get(v, f"$.{name}", "variant")
+    return F.try_variant_get(v, f"$.{name}", "variant")
 
 
 # Leading word of ``schema_of_variant`` mapped to the JSON type it denotes.
@@ -68,7 +68,7 @@ def json_type(fv: Column) -> Column:
 
 def field_text(v: Column, name: str) -> Column:
     """A scalar field as text: strings as sent, numbers as their JSON text."""
-    return F.variant_get(v, f"$.{name}", "string")
+    return F.try_variant_get(v, f"$.{name}", "string")
 
 
 def object_map(v: Column) -> Column:

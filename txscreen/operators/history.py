@@ -17,8 +17,9 @@ runs per (user, slice):
   every slice form a small table (a few values per user and slice) whose own
   window carries them forward, and it is joined back on (user, slice).
 
-One shuffle on (user, slice) moves the rows; optional de-duplication of
-landed copies happens inside that same partitioning.
+One shuffle on (user, slice) moves the rows and one sort orders them; landed
+copies of a message (identical rows) are adjacent in that order and are
+dropped there, without another shuffle or sort.
 """
 
 from __future__ import annotations
@@ -114,11 +115,15 @@ def apply_history(
     base = base.withColumn(_CTX, F.col(_SLICE) != F.col("_hist_own")).drop("_hist_own")
 
     parted = base.repartition(_UKEY, _SLICE)
-    if spec.dedup:
-        parted = parted.dropDuplicates([_UKEY, _SLICE, _CTX, *spec.dedup])
-
-    order_cols = [t, *[F.col(c).asc_nulls_first() for c in spec.order]]
+    order = list(spec.order) + [c for c in spec.dedup if c not in spec.order]
+    order_cols = [t, *[F.col(c).asc_nulls_first() for c in order]]
     w = Window.partitionBy(_UKEY, _SLICE).orderBy(*order_cols)
+    if spec.dedup:
+        # Copies of a message are identical, so they sit next to each other in
+        # this order; keep the first of each run.
+        key = F.struct(*[F.col(c) for c in spec.dedup])
+        parted = parted.withColumn("_hist_dup", F.coalesce(F.lag(key).over(w) == key, F.lit(False)))
+        parted = parted.where(~F.col("_hist_dup")).drop("_hist_dup")
     out = parted.withColumn(_RN, F.row_number().over(w))
     for name, win_us in spec.windows:
         expired = Window.partitionBy(_UKEY, _SLICE).orderBy(t).rangeBetween(Window.unboundedPreceding, -int(win_us))

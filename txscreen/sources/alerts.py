@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscreen.functions import payload as P
+from txscreen.operators.fence import fence
 from txscreen.sources.topic import distinct_messages, with_payload
 
 FULL_DETECTED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?Z$"
@@ -69,14 +70,14 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         .when(~reasons_ok, F.lit("bad_reasons"))
         .when(F.col("detected_at").isNull(), F.lit("bad_detected_at"))
     )
-    reasons = F.transform(F.col("_reasons_v"), lambda x: F.variant_get(x, "$", "string"))
-    return df.select(
+    reasons = F.transform(F.col("_reasons_v"), lambda x: F.try_variant_get(x, "$", "string"))
+    classified = df.select(
         *raw.columns,
         "value_text",
         "profile",
         P.field_text(v, "transaction_id").alias("transaction_id"),
         P.field_text(v, "user_id").alias("user_id"),
-        F.when(F.col("_t_amount") == "number", F.variant_get(v, "$.amount", "double")).alias("amount"),
+        F.when(F.col("_t_amount") == "number", F.try_variant_get(v, "$.amount", "double")).alias("amount"),
         P.field_text(v, "country").alias("country"),
         P.field_text(v, "timestamp").alias("timestamp"),
         reasons.alias("reasons"),
@@ -84,6 +85,7 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         "detected_at",
         error.alias("error"),
     )
+    return fence(classified)
 
 
 def decode_alerts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

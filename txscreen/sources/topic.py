@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txscreen.functions import payload as P
 from txscreen.functions.timeparse import iso_event_time, iso_zone_kind
+from txscreen.operators.fence import fence
 from txscreen.session import enable_json_last_key_wins
 
 KAFKA_KEY = ("kafka_partition", "kafka_offset")
@@ -90,7 +91,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         .when(~fields_ok, F.lit("bad_field"))
         .when(bad_ts_shape, F.lit("bad_timestamp"))
     )
-    return df.select(
+    classified = df.select(
         *[c for c in raw.columns],
         error_stateless.alias("error_stateless"),
         F.when(~bad_ts_shape, P.field_text(v, "timestamp")).alias("timestamp_text"),
@@ -99,7 +100,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         "_obj",
         P.field_text(v, "transaction_id").alias("transaction_id"),
         P.field_text(v, "user_id").alias("user_id"),
-        F.variant_get(v, "$.amount", "double").alias("amount"),
+        F.when(F.col("_t_amount") == "number", F.try_variant_get(v, "$.amount", "double")).alias("amount"),
         P.field_text(v, "country").alias("country"),
         "timestamp",
         "event_time",
@@ -107,6 +108,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), types["amount"].isNull()).alias("amount_absent"),
         *[f"_t_{name}" for name in TX_FIELDS],
     )
+    return fence(classified)
 
 
 DECODED_COLUMNS = (
