@@ -17,6 +17,7 @@ import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 
 STATE_SCHEMA = "max_us long, times array<long>, amounts array<double>"
@@ -97,27 +98,28 @@ def make_state_function(rule_cfg):
     cfg = Limits.of(rule_cfg)
 
     def evaluate(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["kafka_us", "kafka_partition", "kafka_offset"], kind="mergesort")
+        parts = list(chunks)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(pdf) > 1:
+            order = np.lexsort(
+                (pdf["kafka_offset"].to_numpy(), pdf["kafka_partition"].to_numpy(), pdf["kafka_us"].to_numpy())
+            )
+            pdf = pdf.iloc[order]
         if state.exists:
             max_us, times, amounts = state.get
             times = [int(t) for t in times]
             amounts = [float(a) for a in amounts]
         else:
-            first = pdf.iloc[0]
-            max_us, times, amounts = seed_state(first["seed_times"], first["seed_amounts"], cfg)
+            max_us, times, amounts = seed_state(pdf["seed_times"].iat[0], pdf["seed_amounts"].iat[0], cfg)
         eff, vel, rap = [], [], []
         for event_us, amount in zip(pdf["event_us"].tolist(), pdf["rule_amount"].tolist()):
-            v, r, max_us, times, amounts = step(max_us, times, amounts, int(event_us), float(amount), cfg)
+            v, r, max_us, times, amounts = step(max_us, times, amounts, event_us, amount, cfg)
             eff.append(max_us)
             vel.append(v)
             rap.append(r)
         state.update((max_us, times, amounts))
-        out = pdf[list(CARRIED_COLUMNS)].copy()
-        out["effective_us"] = eff
-        out["velocity_flag"] = vel
-        out["rapid_flag"] = rap
-        yield out
+        out = pdf[list(CARRIED_COLUMNS)]
+        yield out.assign(effective_us=eff, velocity_flag=vel, rapid_flag=rap)
 
     return evaluate
 
