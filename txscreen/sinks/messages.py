@@ -85,3 +85,18 @@ def alert_lines(alerts: DataFrame) -> DataFrame:
 def write_json_lines(messages: DataFrame, path: str, mode: str = "append") -> None:
     """Write a ``value`` column as a JSON-lines folder (one message per line)."""
     messages.select("value").write.mode(mode).text(path)
+
+
+def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish a ``value`` column to a Kafka topic as unkeyed messages.
+
+    Needs Spark's Kafka connector on the classpath.  Kafka writes are
+    at-least-once; consumers de-duplicate on the payload (see alert dedup).
+    """
+    (
+        messages.select("value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
