@@ -127,8 +127,11 @@ def filter_suspicious(spark, base_dir, profile: str = "full", cfg: RuleConfig =
     )
 
 
-def stamp_alerts(spark, base_dir, profile: str = "full", clock=DEFAULT_CLOCK, cfg: RuleConfig = DEFAULT_RULES):
-    """Suspicious rows as alerts with ``detected_at`` in the profile's precision."""
+def stamp_alerts(spark, base_dir, profile: str = "full", clock=None, cfg: RuleConfig = DEFAULT_RULES):
+    """Suspicious rows as alerts with ``detected_at`` in the profile's precision.
+
+    ``clock`` defaults to the time of the run (one value for every row).
+    """
     return _stamp(filter_suspicious(spark, base_dir, profile, cfg), profile, clock)
 
 

@@ -352,7 +352,7 @@ def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAUL
     acc = _accepted(spark, base_dir).where(F.col("user_id").isNotNull())
     snap = user_history(spark, base_dir)
     if new_as_of is None:
-        as_of_col = acc.agg(F.max("kafka_ts").alias("_as_of"))
+        as_of_col = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
     else:
         if isinstance(new_as_of, dt.datetime) and new_as_of.tzinfo is None:
             new_as_of = new_as_of.replace(tzinfo=dt.timezone.utc)
