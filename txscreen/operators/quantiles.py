@@ -26,7 +26,7 @@ def _unsigned(v):
 def exact_quantiles(
     df: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float]
 ) -> DataFrame:
-    """One row per group: ``n`` and one BIGINT column per quantile name.
+    """One row per group: ``n``, ``max_value`` and one BIGINT column per quantile name.
 
     ``value_col`` must be integral; NULL values are ignored and group keys must
     be non-null.  The values are staged once in the checkpoint folder, then read
@@ -37,16 +37,19 @@ def exact_quantiles(
         .where(F.col("_u").isNotNull())
         .checkpoint(eager=True)
     )
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    counts = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.max(_unsigned(F.col("_u"))).alias("max_value")
+    )
     wanted = F.array(
         *[F.struct(F.lit(name).alias("q"), F.lit(float(frac)).alias("frac")) for name, frac in quantiles.items()]
     )
     # Rank still sought inside the bin found so far, per (group, quantile).
     targets = (
-        counts.select(*group_cols, "n", F.explode(wanted).alias("t"))
+        counts.select(*group_cols, "n", "max_value", F.explode(wanted).alias("t"))
         .select(
             *group_cols,
             "n",
+            "max_value",
             F.col("t.q").alias("q"),
             F.greatest(F.ceil(F.col("t.frac") * F.col("n") - F.lit(1e-9)), F.lit(1)).cast("long").alias("k"),
             F.lit(0).cast("long").alias("prefix"),
@@ -70,10 +73,10 @@ def exact_quantiles(
         hit = ranked.where((F.col("before") < F.col("k")) & (F.col("cum") >= F.col("k"))).select(
             *keys, F.col("bin").alias("prefix"), (F.col("k") - F.col("before")).alias("k")
         )
-        targets = targets.select(*group_cols, "n", "q").join(hit, keys, "inner").checkpoint(eager=True)
+        targets = targets.select(*group_cols, "n", "max_value", "q").join(hit, keys, "inner").checkpoint(eager=True)
         prev_shift = shift
-    answer = targets.select(*group_cols, "n", "q", _unsigned(F.col("prefix")).alias("value"))
-    return answer.groupBy(*group_cols, "n").pivot("q", list(quantiles)).agg(F.first("value"))
+    answer = targets.select(*group_cols, "n", "max_value", "q", _unsigned(F.col("prefix")).alias("value"))
+    return answer.groupBy(*group_cols, "n", "max_value").pivot("q", list(quantiles)).agg(F.first("value"))
 
 
 def nearest_rank_ceil(q: float, n: int) -> int:

@@ -66,7 +66,7 @@ def alert_detection_lag(spark, base_dir) -> DataFrame:
         (F.max("_lag_us") / 1e6).alias("max_lag"),
     )
     q = exact_quantiles(d, keys, "_lag_us", {"p50": 0.5, "p99": 0.99})
-    out = counts.join(q.drop("n"), keys, "left")
+    out = counts.join(q.drop("n", "max_value"), keys, "left")
     return out.select(
         *keys, "alerts", "timed", (F.col("p50") / 1e6).alias("p50"), (F.col("p99") / 1e6).alias("p99"), "max_lag"
     )

@@ -62,16 +62,25 @@ def quarantine_records(spark, base_dir) -> DataFrame:
 
 
 def _classified(spark, base_dir) -> DataFrame:
-    return T.classify_transactions(T.distinct_messages(tx_topic(spark, base_dir)))
+    return T.classified_messages(tx_topic(spark, base_dir))
 
 
-def _accepted(spark, base_dir) -> DataFrame:
-    return _classified(spark, base_dir).where(F.col("error").isNull())
+def _accepted(spark, base_dir, extras: bool = False, digest: bool = False) -> DataFrame:
+    """Evaluable messages, each once; optionally with ``extras`` and a payload digest.
+
+    Both are computed before de-duplication so raw payloads never enter a shuffle.
+    """
+    c = T.classify_transactions(tx_topic(spark, base_dir)).where(F.col("error").isNull())
+    if extras:
+        c = T.passthrough_extras(c)
+    if digest:
+        c = c.withColumn("payload_sha256", F.sha2(F.col("value"), 256))
+    return c.dropDuplicates(list(T.KAFKA_KEY))
 
 
 def passthrough_fields(spark, base_dir) -> DataFrame:
     """Unknown payload fields of each evaluable message, as JSON text."""
-    return T.passthrough_extras(_accepted(spark, base_dir)).select("kafka_partition", "kafka_offset", "extras")
+    return _accepted(spark, base_dir, extras=True).select("kafka_partition", "kafka_offset", "extras")
 
 
 # --- screening ------------------------------------------------------------
@@ -94,7 +103,7 @@ def screen_arrival_order(
 
 def topic_alerts_arrival_order(spark, base_dir, clock=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Batch run of the five-rule topic screening in arrival order (alert rows)."""
-    acc = T.passthrough_extras(_accepted(spark, base_dir))
+    acc = _accepted(spark, base_dir, extras=True)
     flagged = filter_suspicious(screen_arrival_order(acc, cfg), "full")
     return flagged.withColumn("detected_at", clock_column(clock)).select(*ALERT_OUTPUT)
 
@@ -206,11 +215,12 @@ def late_arrival_report(spark, base_dir, late_seconds: int = 300, future_seconds
 def ingest_lag_quantiles(spark, base_dir) -> DataFrame:
     """Per arrival date: exact nearest-rank p50/p90/p99 of ingest lag (seconds)."""
     d = _with_lag(spark, base_dir).withColumn("kafka_date", F.to_date("kafka_ts"))
-    counts = d.groupBy("kafka_date").agg(F.count(F.lit(1)).alias("messages"), (F.max("_lag_us") / 1e6).alias("max_lag"))
     q = exact_quantiles(d, ["kafka_date"], "_lag_us", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-    out = counts.join(q.drop("n"), ["kafka_date"], "left")
-    return out.select(
-        "kafka_date", "messages", *[(F.col(c) / 1e6).alias(c) for c in ("p50", "p90", "p99")], "max_lag"
+    return q.select(
+        "kafka_date",
+        F.col("n").alias("messages"),
+        *[(F.col(c) / 1e6).alias(c) for c in ("p50", "p90", "p99")],
+        (F.col("max_value") / 1e6).alias("max_lag"),
     )
 
 
@@ -276,10 +286,10 @@ def dedup_transactions(spark, base_dir) -> DataFrame:
 
 def duplicate_transaction_ids(spark, base_dir) -> DataFrame:
     """Transaction ids carried by several messages: retries (one payload) or conflicts."""
-    acc = _accepted(spark, base_dir).where(F.col("transaction_id").isNotNull())
+    acc = _accepted(spark, base_dir, digest=True).where(F.col("transaction_id").isNotNull())
     out = acc.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("value").alias("payloads"),
+        F.count_distinct("payload_sha256").alias("payloads"),
         count_distinct_with_null("user_id").alias("users"),
         F.min("kafka_ts").alias("first_seen"),
         F.max("kafka_ts").alias("last_seen"),

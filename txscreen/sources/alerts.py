@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txscreen.functions import payload as P
 from txscreen.operators.fence import fence
-from txscreen.sources.topic import distinct_messages, with_payload
+from txscreen.sources.topic import with_payload
 
 FULL_DETECTED_AT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?Z$"
 STATELESS_DETECTED_AT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
@@ -89,15 +89,17 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
 
 
 def decode_alerts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Readable alert messages, each (partition, offset) once."""
-    c = classify_alerts(distinct_messages(raw))
-    return c.where(F.col("error").isNull()).select(*ALERT_COLUMNS, *keep)
+    """Readable alert messages, each (partition, offset) once (copies are identical,
+    so they are decoded first and de-duplicated on the decoded columns)."""
+    c = classify_alerts(raw).where(F.col("error").isNull()).select(*ALERT_COLUMNS, *keep)
+    return c.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def rejected_alerts(raw: DataFrame) -> DataFrame:
     """Alert messages that cannot be read, with their text and the reason."""
-    c = classify_alerts(distinct_messages(raw))
-    return c.where(F.col("error").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "value_text", "error")
+    c = classify_alerts(raw).where(F.col("error").isNotNull())
+    c = c.select("kafka_partition", "kafka_offset", "kafka_ts", "value_text", "error")
+    return c.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def dedup_alerts(decoded_with_value: DataFrame) -> DataFrame:

@@ -124,16 +124,27 @@ DECODED_COLUMNS = (
 )
 
 
+def classified_messages(raw: DataFrame) -> DataFrame:
+    """Classified messages, each (partition, offset) once.
+
+    Landed copies of a message are identical, so they are classified first and
+    de-duplicated afterwards: the de-duplication shuffle then carries only the
+    decoded columns a job reads, not the raw payloads.
+    """
+    return classify_transactions(raw).dropDuplicates(list(KAFKA_KEY))
+
+
 def decode_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Evaluable messages as typed transactions (each message once)."""
-    c = classify_transactions(distinct_messages(raw))
-    return c.where(F.col("error").isNull()).select(*DECODED_COLUMNS, *keep)
+    c = classify_transactions(raw).where(F.col("error").isNull()).select(*DECODED_COLUMNS, *keep)
+    return c.dropDuplicates(list(KAFKA_KEY))
 
 
 def quarantine_records(raw: DataFrame) -> DataFrame:
     """Messages that cannot be evaluated, with the first error that applies."""
-    c = classify_transactions(distinct_messages(raw))
-    return c.where(F.col("error").isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "value_text", "error")
+    c = classify_transactions(raw).where(F.col("error").isNotNull())
+    c = c.select("kafka_partition", "kafka_offset", "kafka_ts", "value_text", "error")
+    return c.dropDuplicates(list(KAFKA_KEY))
 
 
 def passthrough_extras(classified: DataFrame) -> DataFrame:
@@ -173,7 +184,8 @@ def user_id_form(classified: DataFrame) -> DataFrame:
 
 def field_census_rows(raw: DataFrame) -> DataFrame:
     """One row per (message, top-level key) of every strict JSON object."""
-    df = with_payload(distinct_messages(raw)).where(F.col("_obj"))
-    return df.select("kafka_ts", F.explode(P.object_map(F.col("_v"))).alias("field", "fv")).select(
-        "kafka_ts", "field", P.json_type(F.col("fv")).alias("json_type")
-    )
+    df = fence(with_payload(raw)).where(F.col("_obj"))
+    rows = df.select(
+        "kafka_partition", "kafka_offset", "kafka_ts", F.explode(P.object_map(F.col("_v"))).alias("field", "fv")
+    ).select("kafka_partition", "kafka_offset", "kafka_ts", "field", P.json_type(F.col("fv")).alias("json_type"))
+    return rows.dropDuplicates([*KAFKA_KEY, "field"])
