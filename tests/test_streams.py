@@ -114,3 +114,20 @@ def test_restart_keeps_history(spark, tmp_path):
     assert [(a.transaction_id, a.reasons) for a in alerts] == [
         ("R5", ["HIGH_VALUE", "HIGH_VELOCITY", "RISK_COUNTRY", "ROUND_AMOUNT", "RAPID_INCREASE"])
     ]
+
+
+def test_minute_counts_survive_restarts(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    once = S.alerts_per_minute_stream(spark, base)
+    topic = spark.read.parquet(os.path.join(base, "alert_topic.parquet"))
+    us = F.unix_micros("kafka_ts")
+    lo, hi = topic.agg(F.min(us), F.max(us)).first()
+    seg = F.least(F.floor((us - F.lit(lo)) * 2 / F.lit(hi - lo + 1)), F.lit(1))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i in range(2):
+        topic.where(seg == i).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
+        stream = J.read_topic_files(spark, os.path.join(landing, "s*"))
+        J.start_alert_minute_counts(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    restarted = J.minute_count_totals(spark, out)
+    assert once.count() == restarted.count() > 0
+    assert once.exceptAll(restarted).count() == 0

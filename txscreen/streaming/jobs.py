@@ -392,14 +392,35 @@ def start_watermarked_velocity(
     )
 
 
+def _versions_below(spark: SparkSession, base: str, limit: int) -> int | None:
+    """The greatest ``batch=<id>`` folder under ``base`` with id below ``limit``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if i < limit]
+    return max(ids) if ids else None
+
+
+MINUTE_COUNTS_SCHEMA = "minute timestamp, label string, alerts bigint"
+
+
 def start_alert_minute_counts(
     stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per-minute alert counts by label from the alert topic stream.
 
-    Each micro-batch writes its partial counts (idempotently, by batch id) and
-    the updated running totals of the minutes it touched.  Totals are the sum
-    of partial counts, so nothing arriving late is ever dropped.
+    Each micro-batch adds its counts to the previous totals and writes the new
+    totals as ``totals/batch=<id>`` (a replayed batch rebuilds the same folder
+    from the same predecessor, so nothing is counted twice), plus the updated
+    rows of the minutes it touched as ``updates/batch=<id>``.  Totals only
+    grow by addition, so nothing arriving late is ever dropped.
     """
     from txscreen.sources import alerts as A
 
@@ -412,13 +433,17 @@ def start_alert_minute_counts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = batch.groupBy("minute", "label").agg(F.count(F.lit(1)).alias("alerts"))
-        partial.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/partial", batch_id))
-        everything = spark.read.parquet(f"{out_dir}/partial").where(F.col("batch") <= batch_id)
-        touched = partial.select("minute", "label")
-        totals = everything.join(touched, ["minute", "label"], "left_semi").groupBy("minute", "label").agg(
-            F.sum("alerts").alias("alerts")
+        prev_id = _versions_below(spark, f"{out_dir}/totals", batch_id)
+        if prev_id is None:
+            totals = partial
+        else:
+            prev = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(_batch_path(f"{out_dir}/totals", prev_id))
+            totals = prev.unionByName(partial).groupBy("minute", "label").agg(F.sum("alerts").cast("long").alias("alerts"))
+        totals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/totals", batch_id))
+        fresh = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(_batch_path(f"{out_dir}/totals", batch_id))
+        fresh.join(partial.select("minute", "label"), ["minute", "label"], "left_semi").write.mode("overwrite").parquet(
+            _batch_path(f"{out_dir}/updates", batch_id)
         )
-        totals.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/updates", batch_id))
 
     return (
         tagged.writeStream.foreachBatch(write_batch)
@@ -429,9 +454,11 @@ def start_alert_minute_counts(
 
 
 def minute_count_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-minute totals: the sum of every batch's partial counts."""
-    partial = spark.read.schema("minute timestamp, label string, alerts bigint, batch long").parquet(f"{out_dir}/partial")
-    return partial.groupBy("minute", "label").agg(F.sum("alerts").cast("long").alias("alerts"))
+    """Current per-minute totals (the latest batch's totals)."""
+    latest = _versions_below(spark, f"{out_dir}/totals", 2**62)
+    if latest is None:
+        return spark.createDataFrame([], MINUTE_COUNTS_SCHEMA)
+    return spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(_batch_path(f"{out_dir}/totals", latest))
 
 
 def live_marker_filter(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
