@@ -9,6 +9,19 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statement(name: str) -> str:
-    """The SQL text of ``<name>.sql`` in this folder."""
+# Shared common table expressions a statement can include by name.
+SHARED = ("archive_evaluated",)
+
+
+def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def statement(name: str) -> str:
+    """The SQL text of ``<name>.sql`` in this folder, shared parts filled in."""
+    text = _read(name)
+    for part in SHARED:
+        token = "{" + part + "}"
+        if token in text:
+            text = text.replace(token, _read(part))
+    return text
