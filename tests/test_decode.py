@@ -110,5 +110,5 @@ def test_alert_profiles_and_dedup(spark):
     assert decoded[1].profile == "stateless" and decoded[1].reasons == ["HIGH_VALUE", None, "ROUND_AMOUNT"]
     assert decoded[1].labels == ["HIGH_VALUE", "ROUND_AMOUNT"]
     assert {r.kafka_offset: r.error for r in rejected_alerts(raw).collect()} == {3: "bad_reasons"}
-    dedup = {r.kafka_offset: r.copies for r in dedup_alerts(decode_alerts(raw, keep=("value",))).collect()}
+    dedup = {r.kafka_offset: r.copies for r in dedup_alerts(decode_alerts(raw, keep=("payload_sha256",))).collect()}
     assert dedup == {0: 2, 1: 1}

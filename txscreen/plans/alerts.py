@@ -30,7 +30,7 @@ def rejected_alerts(spark, base_dir) -> DataFrame:
 
 
 def _dedup(spark, base_dir) -> DataFrame:
-    return A.dedup_alerts(A.decode_alerts(alert_topic(spark, base_dir), keep=("value",)))
+    return A.dedup_alerts(A.decode_alerts(alert_topic(spark, base_dir), keep=("payload_sha256",)))
 
 
 def alert_dedup(spark, base_dir) -> DataFrame:

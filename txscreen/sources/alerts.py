@@ -84,6 +84,7 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         F.array_compact(reasons).alias("labels"),
         "detected_at",
         error.alias("error"),
+        F.sha2(F.col("value"), 256).alias("payload_sha256"),
     )
     return fence(classified)
 
@@ -102,16 +103,17 @@ def rejected_alerts(raw: DataFrame) -> DataFrame:
     return c.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
-def dedup_alerts(decoded_with_value: DataFrame) -> DataFrame:
+def dedup_alerts(decoded_with_digest: DataFrame) -> DataFrame:
     """First arrival of each distinct alert payload, with its number of copies.
 
     An at-least-once sink writes the same bytes again at a new offset; those
-    copies share one ``value``.  One aggregation keyed by the payload keeps the
-    earliest (kafka_ts, partition, offset) and counts the messages.
+    copies share one payload.  One aggregation keyed by the payload's SHA-256
+    digest (computed before any shuffle, so raw payloads are never moved)
+    keeps the earliest (kafka_ts, partition, offset) and counts the messages.
     """
     arrival = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     row = F.struct(*[c for c in ALERT_COLUMNS])
-    agg = decoded_with_value.groupBy("value").agg(
+    agg = decoded_with_digest.groupBy("payload_sha256").agg(
         F.min_by(row, arrival).alias("first"), F.count(F.lit(1)).alias("copies")
     )
     return agg.select("first.*", "copies")
