@@ -57,3 +57,26 @@ def test_alert_log_line(spark):
         "FLINK ALERT: 7A0C55E1B2D94F03 - ['HIGH_VALUE', 'ROUND_AMOUNT']",
         "FLINK ALERT: None - ['RISK_COUNTRY']",
     ]
+
+
+def test_stream_alert_message_keeps_extras_and_omits_nulls(spark):
+    import datetime as dt
+
+    from txscreen.sinks.messages import full_alert_messages_with_extras
+
+    df = spark.createDataFrame(
+        [("T1", None, 6000.0, "XX", None, ["HIGH_VALUE"], {"merchant": '"Café"', "device": '{"a":[1,2]}'},
+          dt.datetime(2026, 3, 1))],
+        "transaction_id string, user_id string, amount double, country string, timestamp string, "
+        "reasons array<string>, extras map<string,string>, detected_at timestamp",
+    )
+    (msg,) = [json.loads(r.value) for r in full_alert_messages_with_extras(df).collect()]
+    assert msg == {
+        "merchant": "Café",
+        "device": {"a": [1, 2]},
+        "transaction_id": "T1",
+        "amount": 6000.0,
+        "country": "XX",
+        "reasons": ["HIGH_VALUE"],
+        "detected_at": "2026-03-01T00:00:00.000000Z",
+    }

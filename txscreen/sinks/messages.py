@@ -49,11 +49,15 @@ def full_alert_messages_with_extras(alerts: DataFrame) -> DataFrame:
     """Five-rule alerts that also carry the message's unknown fields.
 
     Extras are JSON texts; they are parsed back to variants so nested values
-    keep their JSON shape, then merged after the transaction fields.
+    keep their JSON shape, then merged with the transaction fields.  NULL
+    transaction fields are omitted, as in :func:`full_alert_messages`.
     """
     extras = F.transform_values(F.col("extras"), lambda _, x: F.parse_json(x))
     base = F.struct(*TX_COLUMNS, "reasons", full_detected_at_text(F.col("detected_at")).alias("detected_at"))
-    fields = F.try_variant_get(F.to_variant_object(base), "$", "map<string,variant>")
+    fields = F.map_filter(
+        F.try_variant_get(F.to_variant_object(base), "$", "map<string,variant>"),
+        lambda _, v: v.isNotNull() & ~F.is_variant_null(v),
+    )
     merged = F.map_concat(F.map_filter(extras, lambda k, _: ~k.isin(*TX_COLUMNS, "reasons", "detected_at")), fields)
     return alerts.select(F.to_json(merged).alias("value"))
 
