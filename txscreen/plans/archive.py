@@ -150,8 +150,9 @@ def archive_quarantine(spark, base_dir) -> DataFrame:
 
 def detect_stateless_archive(spark, base_dir, clock=DEFAULT_CLOCK, cfg: RuleConfig = DEFAULT_RULES):
     """Three-rule back-test: one alert per row on which a per-row rule fired."""
-    df = archive(spark, base_dir)
-    return _stamp(_positional(df.where(stateless_suspicious(cfg)), cfg), "stateless", clock)
+    from txscreen.plans.detect import detect_stateless
+
+    return _stamp(detect_stateless(archive(spark, base_dir), cfg), "stateless", clock)
 
 
 # --- comparing the two detectors ----------------------------------------

@@ -66,10 +66,14 @@ def evaluate_stateless(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFr
 def detect_stateless(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Rows on which a per-row rule fired, with their three reason slots.
 
-    The filter is the OR of the rule conditions themselves, so Catalyst can push
-    it to the scan; the slots are only built for surviving rows.
+    A plain superset of the rule conditions (amount above the lower of the two
+    amount thresholds, or a risky country) goes first so the scan can skip row
+    groups by their statistics; the exact conditions follow.  NaN amounts fire
+    no rule, so a row group skipped despite holding one loses nothing.
     """
-    return reasons_positional(df.where(stateless_suspicious(cfg)), cfg)
+    floor = min(float(cfg.high_value), float(cfg.round_floor))
+    coarse = (F.col("amount") > F.lit(floor)) | F.col("country").isin(*cfg.risk_countries)
+    return reasons_positional(df.where(coarse).where(stateless_suspicious(cfg)), cfg)
 
 
 def archive_rejection(df: DataFrame) -> DataFrame:
