@@ -60,17 +60,20 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     Error kinds, first that applies: null_value, not_utf8, invalid_json,
     not_object, bad_amount, bad_field, bad_timestamp.
     """
-    df = with_payload(raw)
     v = F.col("_v")
-    df = df.select("*", *[P.json_type(P.field(v, name)).alias(f"_t_{name}") for name in TX_FIELDS])
+    parsed = with_payload(raw).drop("value_text")
+    parsed = parsed.select("*", *[P.json_type(P.field(v, name)).alias(f"_t_{name}") for name in TX_FIELDS])
+    parsed = parsed.withColumn("timestamp", F.when(F.col("_t_timestamp") == "string", P.field_text(v, "timestamp")))
+    parsed = parsed.withColumn("event_time", iso_event_time(F.col("timestamp")))
+    # Everything derived from the parse is computed below this fence, once.
+    df = fence(parsed)
     types = {name: F.col(f"_t_{name}") for name in TX_FIELDS}
+
     def scalar(t):
         return t.isNull() | t.isin("string", "number", "null")
 
     amount_ok = types["amount"].isNull() | (types["amount"] == "number")
     fields_ok = scalar(types["transaction_id"]) & scalar(types["user_id"]) & scalar(types["country"])
-    df = df.withColumn("timestamp", F.when(types["timestamp"] == "string", P.field_text(v, "timestamp")))
-    df = df.withColumn("event_time", iso_event_time(F.col("timestamp")))
     error = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
@@ -95,7 +98,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         *[c for c in raw.columns],
         error_stateless.alias("error_stateless"),
         F.when(~bad_ts_shape, P.field_text(v, "timestamp")).alias("timestamp_text"),
-        "value_text",
+        P.payload_text(F.col("value")).alias("value_text"),
         "_v",
         "_obj",
         P.field_text(v, "transaction_id").alias("transaction_id"),
@@ -108,7 +111,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), types["amount"].isNull()).alias("amount_absent"),
         *[f"_t_{name}" for name in TX_FIELDS],
     )
-    return fence(classified)
+    return classified
 
 
 DECODED_COLUMNS = (
