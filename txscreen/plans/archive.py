@@ -19,7 +19,6 @@ from txscreen.operators.totals import with_totals
 from txscreen.operators.reasons import (
     TX_COLUMNS,
     filter_suspicious as _filter,
-    labelled,
     reasons_positional as _positional,
     stamp_alerts as _stamp,
     stateless_suspicious,
