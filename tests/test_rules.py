@@ -133,3 +133,16 @@ def test_split_width_does_not_change_results(spark, split):
     base = sorted((r.transaction_id, r.reasons) for r in evaluate_full(df).collect())
     other = sorted((r.transaction_id, r.reasons) for r in evaluate_full(df, exec_cfg=ExecConfig(split_seconds=split)).collect())
     assert base == other
+
+
+def test_auto_slice_width_follows_heaviest_user(spark):
+    from txscreen.config import ExecConfig
+    from txscreen.operators.history import slice_width_us
+
+    rows = tx_rows("heavy", times=[i * 60 for i in range(100)]) + tx_rows("light", times=[0, 30])
+    df = spark.createDataFrame(rows, TX_SCHEMA).selectExpr("user_id", "unix_micros(to_timestamp(timestamp)) AS t")
+    # 100 rows over 99 minutes (inclusive span 5,940 s + 1 us), at most 10 rows per slice:
+    # ten slices, each width rounded up to whole seconds.
+    assert slice_width_us(df, "user_id", "t", 300_000_000, ExecConfig(target_rows_per_slice=10)) == 595_000_000
+    # Never narrower than the window.
+    assert slice_width_us(df, "user_id", "t", 300_000_000, ExecConfig(target_rows_per_slice=1)) == 300_000_000

@@ -48,13 +48,17 @@ class RuleConfig:
 class ExecConfig:
     """How the per-user history work is split across tasks.
 
-    ``split_seconds`` cuts each user's timeline into slices of that width so a
-    user who sends a large share of all traffic is spread over many tasks
-    instead of one.  Slices never narrow below the velocity window; rows near a
-    slice edge are copied into the next slice as read-only context.
+    Each user's timeline is cut into time slices so that a user who sends a
+    large share of all traffic is spread over many tasks instead of one.  With
+    ``split_seconds=None`` (the default) the width is derived from the data:
+    one aggregation finds the heaviest user, and slices are made narrow enough
+    that this user's slices hold about ``target_rows_per_slice`` rows.  Slices
+    never narrow below the velocity window; rows near a slice edge are copied
+    into the next slice as read-only context.
     """
 
-    split_seconds: int = 3600
+    split_seconds: int | None = None
+    target_rows_per_slice: int = 1_000_000
     # Upper bound on rows of a lookup table that may be broadcast.
     broadcast_max_rows: int = 200_000
     extra: dict = field(default_factory=dict)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_EXEC, MICROS_PER_SECOND, ExecConfig
-from txscreen.operators.history import user_key
+from txscreen.operators.history import slice_width_us, user_key
 
 
 def with_effective_time(
@@ -25,8 +25,8 @@ def with_effective_time(
     exec_cfg: ExecConfig = DEFAULT_EXEC,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``time_col`` over the user's rows up to this one in ``arrival`` order."""
-    width = int(exec_cfg.split_seconds) * MICROS_PER_SECOND
     first = arrival[0]
+    width = slice_width_us(df, user, F.unix_micros(F.col(first)), MICROS_PER_SECOND, exec_cfg)
     base = (
         df.withColumn("_eff_ukey", user_key(F.col(user)))
         .withColumn("_eff_t", F.unix_micros(F.col(time_col)))
