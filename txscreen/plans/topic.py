@@ -18,7 +18,7 @@ from txscreen.operators.quantiles import exact_quantiles
 from txscreen.operators.reasons import clock_column, filter_suspicious
 from txscreen.operators.totals import count_distinct_with_null, with_totals
 from txscreen.plans.detect import evaluate_full
-from txscreen.session import load_table, utc_session
+from txscreen.session import load_table, stage, utc_session
 from txscreen.sources import topic as T
 
 ALERT_OUTPUT = (
@@ -103,7 +103,7 @@ def screen_arrival_order(
 
 def topic_alerts_arrival_order(spark, base_dir, clock=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Batch run of the five-rule topic screening in arrival order (alert rows)."""
-    acc = _accepted(spark, base_dir, extras=True)
+    acc = stage(_accepted(spark, base_dir, extras=True).select(*T.DECODED_COLUMNS, "extras"), "topic-accepted")
     flagged = filter_suspicious(screen_arrival_order(acc, cfg), "full")
     return flagged.withColumn("detected_at", clock_column(clock)).select(*ALERT_OUTPUT)
 
@@ -116,7 +116,11 @@ def detect_full_topic_backfill(spark, base_dir, clock=None, cfg: RuleConfig = DE
     topic is shuffled once.
     """
     classified = T.classify_transactions(tx_topic(spark, base_dir))
-    acc = T.passthrough_extras(classified.where(F.col("error").isNull()))
+    accepted = T.passthrough_extras(classified.where(F.col("error").isNull())).select(
+        *T.DECODED_COLUMNS, "extras"
+    )
+    # Decoded once; the history passes (slice sizing, rows, carried tails) read the staged table.
+    acc = stage(accepted, "topic-backfill-input")
     evaluated = evaluate_full(
         acc,
         cfg,
@@ -132,6 +136,7 @@ def detect_full_topic_backfill(spark, base_dir, clock=None, cfg: RuleConfig = DE
 def velocity_by_arrival_time(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES, exec_cfg: ExecConfig = DEFAULT_EXEC):
     """Velocity timed by broker arrival, the closest replay of wall-clock counting."""
     c = _classified(spark, base_dir).where(F.col("error").isNull() | (F.col("error") == "bad_timestamp"))
+    c = stage(c.select("kafka_partition", "kafka_offset", "kafka_ts", "user_id"), "topic-arrivals")
     spec = HistorySpec(
         user="user_id",
         time_us="_arr_us",
@@ -312,7 +317,10 @@ def new_users_since_snapshot(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES) -
     new = acc.join(known, "user_id", "left_anti")
     volume = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_ts").alias("first_seen"))
     alerts = (
-        filter_suspicious(screen_arrival_order(_accepted(spark, base_dir), cfg), "full")
+        filter_suspicious(
+            screen_arrival_order(stage(_accepted(spark, base_dir).select(*T.DECODED_COLUMNS), "topic-accepted"), cfg),
+            "full",
+        )
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("alerts"))

@@ -61,3 +61,16 @@ def utc_session(spark: SparkSession) -> None:
     """Dates and zone-less timestamps in these jobs are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where several passes read the same expensive rows (for example
+    decoded JSON): each pass then scans only the typed columns it needs, and
+    the lineage is cut, so a lost executor recomputes from the table.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
