@@ -360,31 +360,19 @@ def audit_snapshot(h: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Next snapshot: prior history followed by each user's new topic messages.
-
-    amounts: snapshot amounts then new amounts in arrival order; times:
-    snapshot then new event times, keeping those inside the trailing window of
-    ``new_as_of`` (default: the latest arrival on the topic).
-    """
-    acc = _accepted(spark, base_dir).where(F.col("user_id").isNotNull())
-    snap = user_history(spark, base_dir)
-    if new_as_of is None:
-        as_of_col = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
-    else:
-        if isinstance(new_as_of, dt.datetime) and new_as_of.tzinfo is None:
-            new_as_of = new_as_of.replace(tzinfo=dt.timezone.utc)
-        as_of_col = spark.range(1).select(F.lit(new_as_of).cast("timestamp").alias("_as_of"))
+def merge_snapshot(snapshot: DataFrame, accepted: DataFrame, as_of: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Next snapshot from ``snapshot`` and new evaluable messages (one-row ``as_of`` frame, column ``_as_of``)."""
+    acc = accepted.where(F.col("user_id").isNotNull())
     entry = F.struct(
         F.col("kafka_ts"), F.col("kafka_partition"), F.col("kafka_offset"),
         F.coalesce(F.col("amount"), F.lit(0.0)).alias("a"), F.unix_micros("event_time").alias("t"),
     )
     new = acc.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("_new"))
-    merged = snap.select("user_id", "times", "amounts").join(new, "user_id", "full_outer")
-    merged = with_totals(merged, as_of_col)
+    merged = with_totals(snapshot.select("user_id", "times", "amounts").join(new, "user_id", "full_outer"), as_of)
     lower = F.unix_micros("_as_of") - F.lit(cfg.velocity_window_us)
-    all_times = F.concat(F.coalesce("times", F.array().cast("array<bigint>")), F.coalesce(F.transform("_new", lambda e: e["t"]), F.array().cast("array<bigint>")))
-    all_amounts = F.concat(F.coalesce("amounts", F.array().cast("array<double>")), F.coalesce(F.transform("_new", lambda e: e["a"]), F.array().cast("array<double>")))
+    empty_t, empty_a = F.array().cast("array<bigint>"), F.array().cast("array<double>")
+    all_times = F.concat(F.coalesce("times", empty_t), F.coalesce(F.transform("_new", lambda e: e["t"]), empty_t))
+    all_amounts = F.concat(F.coalesce("amounts", empty_a), F.coalesce(F.transform("_new", lambda e: e["a"]), empty_a))
     return merged.select(
         "user_id",
         F.col("_as_of").alias("as_of"),
@@ -393,6 +381,55 @@ def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAUL
     )
 
 
+SNAPSHOT_SCHEMA = "user_id string, as_of timestamp, times array<bigint>, amounts array<double>"
+OFFSETS_SCHEMA = "kafka_partition int, merged_through bigint"
+
+
+def update_snapshot_table(spark, base_dir: str, snapshot_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Merge the topic's new messages into the versioned snapshot table at ``snapshot_dir``.
+
+    The first run starts from ``user_history``.  Each run records, per topic
+    partition, the highest offset merged; a rerun merges only later offsets,
+    so repeating a run changes nothing.  The snapshot and the offsets are
+    replaced atomically (new version, then the marker).
+    """
+    from txscreen.sinks.tables import read_table, replace_table
+
+    snapshot = read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
+    if snapshot is None:
+        snapshot = user_history(spark, base_dir)
+    offsets = read_table(spark, f"{snapshot_dir}/offsets", OFFSETS_SCHEMA)
+    acc = _accepted(spark, base_dir)
+    if offsets is not None:
+        acc = acc.join(offsets, "kafka_partition", "left").where(
+            F.col("merged_through").isNull() | (F.col("kafka_offset") > F.col("merged_through"))
+        ).drop("merged_through")
+    acc = stage(acc.select(*T.DECODED_COLUMNS), "snapshot-new-messages")
+    as_of = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
+    replace_table(merge_snapshot(snapshot, acc, as_of, cfg), f"{snapshot_dir}/snapshot")
+    seen = tx_topic(spark, base_dir).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("merged_through"))
+    if offsets is not None:
+        seen = seen.unionByName(offsets).groupBy("kafka_partition").agg(F.max("merged_through").alias("merged_through"))
+    replace_table(seen, f"{snapshot_dir}/offsets")
+    return read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
+
+
+def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Next snapshot: prior history followed by each user's new topic messages.
+
+    amounts: snapshot amounts then new amounts in arrival order; times:
+    snapshot then new event times, keeping those inside the trailing window of
+    ``new_as_of`` (default: the latest arrival on the topic).
+    """
+    if new_as_of is None:
+        as_of = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
+    else:
+        if isinstance(new_as_of, dt.datetime) and new_as_of.tzinfo is None:
+            new_as_of = new_as_of.replace(tzinfo=dt.timezone.utc)
+        as_of = spark.range(1).select(F.lit(new_as_of).cast("timestamp").alias("_as_of"))
+    return merge_snapshot(user_history(spark, base_dir), _accepted(spark, base_dir), as_of, cfg)
+
+
 # --- keyed tables ---------------------------------------------------------
 
 
