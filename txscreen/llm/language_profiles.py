@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SIZE = 1024
@@ -102,8 +102,8 @@ def learn_prototypes(labelled: DataFrame, key: str = "doc_id", text: str = "text
     return {name: v / norm for name, v in sums.items() if (norm := np.linalg.norm(v)) > 0}
 
 
-def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return key, lang_pred and score for every row, from its whole text alone.
+def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
+    """The language of a whole text and a score, as a struct of ``lang`` and ``score``.
 
     The score is the cosine with the closest prototype after both are freed of
     what all prototypes have in common, moved to 0..1. A text that is null or
@@ -115,19 +115,15 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], key: st
     known = known - common
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-9)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = profiles(batch["text"].tolist())
-            lettered = found.any(axis=1) & bool(names)
-            found = found - common
-            found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
-            near = found @ known.T if names else np.zeros((len(batch), 1))
-            best = np.array([*names, UNDETERMINED], object)[near.argmax(axis=1)]
-            score = np.clip((1 + near.max(axis=1)) / 2, 0, 1)
-            yield pd.DataFrame(
-                {"key": batch["key"], "lang_pred": np.where(lettered, best, UNDETERMINED), "score": np.where(lettered, score, 0.0)}
-            )
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInPandas(predict, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    @F.pandas_udf("lang string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        found = profiles(texts.tolist())
+        lettered = found.any(axis=1) & bool(names)
+        found = found - common
+        found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+        near = found @ known.T if names else np.zeros((len(texts), 1))
+        best = np.array([*names, UNDETERMINED], object)[near.argmax(axis=1)]
+        score = np.clip((1 + near.max(axis=1)) / 2, 0, 1)
+        return pd.DataFrame({"lang": np.where(lettered, best, UNDETERMINED), "score": np.where(lettered, score, 0.0)})
+
+    return predict(text)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscreen.llm import cap_filters, hilbert_search, language_profiles, mixture_shards, packing, piece_model, secret_scan, token_files
+from txscreen.llm import cap_filters, hilbert_search, language_profiles, mixture_shards, packing, piece_model, secret_scan, set_links, token_files
 from txscreen.llm.bytepairs import tokenizer_file
 from txscreen.session import new_run_dir, stage
 
@@ -80,17 +80,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return hilbert_search.nearest(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
-def predict_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The language of every document, learnt from the four fifths of them that are not held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    prototypes = language_profiles.learn_prototypes(docs.filter(~held_out))
-    found = language_profiles.predict_language(docs, prototypes)
-    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def with_language(docs: DataFrame) -> DataFrame:
+    """Add ``found`` (lang and score), learnt from the four fifths of the documents that are not held out."""
+    prototypes = language_profiles.learn_prototypes(docs.filter(~_held_out()))
+    return docs.withColumn("found", language_profiles.language_of(F.col("text"), prototypes))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
-    return predict_languages(spark, _table(spark, folder, "documents"))
+    found = with_language(_table(spark, folder, "documents"))
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +108,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("secret.candidate", 256).alias("secret_sha256"),
         F.col("secret.score").alias("score"),
     )
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return set_links.link_texts(_table(spark, folder, "documents"))
