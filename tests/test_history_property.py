@@ -34,7 +34,7 @@ row = st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 40), st.intege
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(row, min_size=1, max_size=40), st.sampled_from([1, 45, 120, None]))
+@given(st.lists(row, min_size=1, max_size=40), st.sampled_from([1, 45, 120, 3600]))
 def test_matches_model(spark, raw, split):
     rows = [(f"t{i:03d}", u, float(a), s) for i, (u, a, s) in enumerate(raw)]
     df = spark.createDataFrame(
@@ -43,6 +43,6 @@ def test_matches_model(spark, raw, split):
     ).withColumn("country", F.lit("PT"))
     got = {
         r.transaction_id: (r.trailing_count, r.rapid_flag)
-        for r in evaluate_full(df, CFG, ExecConfig(split_seconds=split, target_rows_per_slice=3)).collect()
+        for r in evaluate_full(df, CFG, ExecConfig(split_seconds=split)).collect()
     }
     assert got == model(rows)

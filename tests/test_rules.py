@@ -135,14 +135,25 @@ def test_split_width_does_not_change_results(spark, split):
     assert base == other
 
 
-def test_auto_slice_width_follows_heaviest_user(spark):
+def test_slice_width_is_fixed_and_holds_a_window():
     from txscreen.config import ExecConfig
     from txscreen.operators.history import slice_width_us
 
-    rows = tx_rows("heavy", times=[i * 60 for i in range(100)]) + tx_rows("light", times=[0, 30])
-    df = spark.createDataFrame(rows, TX_SCHEMA).selectExpr("user_id", "unix_micros(to_timestamp(timestamp)) AS t")
-    # 100 rows over 99 minutes (inclusive span 5,940 s + 1 us), at most 10 rows per slice:
-    # ten slices, each width rounded up to whole seconds.
-    assert slice_width_us(df, "user_id", "t", 300_000_000, ExecConfig(target_rows_per_slice=10)) == 595_000_000
-    # Never narrower than the window.
-    assert slice_width_us(df, "user_id", "t", 300_000_000, ExecConfig(target_rows_per_slice=1)) == 300_000_000
+    assert slice_width_us(300_000_000, ExecConfig(split_seconds=3600)) == 3_600_000_000
+    assert slice_width_us(300_000_000, ExecConfig(split_seconds=1)) == 300_000_000
+
+
+def test_amount_at_the_threshold_raises_an_alert(spark):
+    from txscreen.config import RuleConfig
+    from txscreen.plans.detect import detect_stateless
+
+    df = spark.createDataFrame(tx_rows("edge", amounts=[3000.0, 2999.0]), TX_SCHEMA)
+    assert [r.amount for r in detect_stateless(df, RuleConfig(high_value=3000.0)).collect()] == [3000.0]
+
+
+def test_long_event_ids_stay_distinct(spark):
+    from txscreen.sources.events import events_as_transactions
+
+    events = spark.sql("SELECT id AS event_id, timestamp'2026-01-01' AS ts, 1L AS user_id, 1.0D AS value FROM VALUES (7L), (1234567890L), (1234567891L) t(id)")
+    ids = {r.transaction_id for r in events_as_transactions(events).collect()}
+    assert ids == {"T000000007", "T1234567890", "T1234567891"}

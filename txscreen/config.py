@@ -7,7 +7,7 @@ back-tests can vary one setting at a time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Reason labels, in the fixed order the five-rule detector evaluates them.
 HIGH_VALUE = "HIGH_VALUE"
@@ -48,20 +48,15 @@ class RuleConfig:
 class ExecConfig:
     """How the per-user history work is split across tasks.
 
-    Each user's timeline is cut into time slices so that a user who sends a
-    large share of all traffic is spread over many tasks instead of one.  With
-    ``split_seconds=None`` (the default) the width is derived from the data:
-    one aggregation finds the heaviest user, and slices are made narrow enough
-    that this user's slices hold about ``target_rows_per_slice`` rows.  Slices
-    never narrow below the velocity window; rows near a slice edge are copied
-    into the next slice as read-only context.
+    Each user's timeline is cut into time slices of ``split_seconds``, so that
+    a user who sends a large share of all traffic is spread over many tasks
+    instead of one.  The width is fixed: it does not depend on the data, and an
+    odd timestamp cannot stretch it.  A slice holds what one user sends in that
+    time.  Slices are never narrower than the velocity window; rows near a
+    slice edge are copied into the next slice as read-only context.
     """
 
-    split_seconds: int | None = None
-    target_rows_per_slice: int = 1_000_000
-    # Upper bound on rows of a lookup table that may be broadcast.
-    broadcast_max_rows: int = 200_000
-    extra: dict = field(default_factory=dict)
+    split_seconds: int = 6 * 3600
 
 
 DEFAULT_RULES = RuleConfig()

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_WHITESPACE = "[ \t\r\n]*"
+END_OF_PAYLOAD = "end-of-payload"
 
 
 def payload_text(value: Column) -> Column:
@@ -25,12 +26,13 @@ def parse_single_json(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one strict JSON value.
 
     ``try_parse_json`` rejects single quotes, NaN/Infinity literals, a byte
-    order mark and truncation, but stops after the first value; wrapping the
-    text in brackets and requiring a one-element array rejects trailing content.
+    order mark and truncation, but stops after the first value.  The text is
+    therefore parsed as the first element of an array that ends in a fixed
+    word: anything after the value, a closing bracket included, moves or hides it.
     """
-    v = F.try_parse_json(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(single, v)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_PAYLOAD}"]')))
+    ends = F.try_variant_get(v, "$[1]", "string") == END_OF_PAYLOAD
+    return F.when(ends & F.try_variant_get(v, "$[2]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant"))
 
 
 def is_object_text(text: Column) -> Column:

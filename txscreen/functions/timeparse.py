@@ -33,11 +33,6 @@ def iso_zone_kind(text: Column) -> Column:
     )
 
 
-def to_micros(ts: Column) -> Column:
-    """Epoch microseconds of a TIMESTAMP."""
-    return F.unix_micros(ts)
-
-
 def full_detected_at_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffffZ`` (six fraction digits, UTC)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

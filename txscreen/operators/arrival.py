@@ -26,7 +26,7 @@ def with_effective_time(
 ) -> DataFrame:
     """Add ``out_col`` = max of ``time_col`` over the user's rows up to this one in ``arrival`` order."""
     first = arrival[0]
-    width = slice_width_us(df, user, F.unix_micros(F.col(first)), MICROS_PER_SECOND, exec_cfg)
+    width = slice_width_us(MICROS_PER_SECOND, exec_cfg)
     base = (
         df.withColumn("_eff_ukey", user_key(F.col(user)))
         .withColumn("_eff_t", F.unix_micros(F.col(time_col)))

@@ -84,33 +84,9 @@ def rising_amount_flag(history: Column, cfg: RuleConfig = DEFAULT_RULES) -> Colu
     )
 
 
-def slice_width_us(df: DataFrame, user: str, time_us, min_width_us: int, exec_cfg: ExecConfig) -> int:
-    """Width of the time slices that cut each user's timeline (microseconds).
-
-    A fixed ``exec_cfg.split_seconds`` is used as given.  Otherwise one
-    aggregation (combined map-side; only its top row reaches the driver) finds
-    the user with most rows, and the width is chosen so that user's timeline
-    splits into slices of about ``target_rows_per_slice`` rows.
-    """
-    floor_us = max(int(min_width_us), MICROS_PER_SECOND)
-    if exec_cfg.split_seconds is not None:
-        return max(int(exec_cfg.split_seconds) * MICROS_PER_SECOND, floor_us)
-    t = time_us if not isinstance(time_us, str) else F.col(time_us)
-    top = (
-        df.select(user_key(F.col(user)).alias("_k"), t.alias("_t"))
-        .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi"))
-        .orderBy(F.col("n").desc())
-        .limit(1)
-        .collect()
-    )
-    if not top or top[0]["lo"] is None:
-        return floor_us
-    n, lo, hi = int(top[0]["n"]), int(top[0]["lo"]), int(top[0]["hi"])
-    slices = max(1, -(-n // max(1, int(exec_cfg.target_rows_per_slice))))
-    width = -(-(hi - lo + 1) // slices)
-    width = -(-width // MICROS_PER_SECOND) * MICROS_PER_SECOND
-    return max(width, floor_us)
+def slice_width_us(min_width_us: int, exec_cfg: ExecConfig) -> int:
+    """Width of the time slices that cut each user's timeline (microseconds), at least one window."""
+    return max(int(exec_cfg.split_seconds) * MICROS_PER_SECOND, int(min_width_us), MICROS_PER_SECOND)
 
 
 def apply_history(
@@ -126,7 +102,7 @@ def apply_history(
     copies of one message and are evaluated once.
     """
     widest = max([w for _, w in spec.windows], default=0)
-    width = slice_width_us(df, spec.user, spec.time_us, widest, exec_cfg)
+    width = slice_width_us(widest, exec_cfg)
     t = F.col(spec.time_us)
     own_slice = F.expr(f"(`{spec.time_us}` - pmod(`{spec.time_us}`, {width})) div {width}")
     base = df.withColumn(_UKEY, user_key(F.col(spec.user))).withColumn("_hist_own", own_slice)

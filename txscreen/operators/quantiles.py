@@ -10,8 +10,6 @@ map-side, and only the small per-group bin tables are ever ordered.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,8 +75,3 @@ def exact_quantiles(
         prev_shift = shift
     answer = targets.select(*group_cols, "n", "max_value", "q", _unsigned(F.col("prefix")).alias("value"))
     return answer.groupBy(*group_cols, "n", "max_value").pivot("q", list(quantiles)).agg(F.first("value"))
-
-
-def nearest_rank_ceil(q: float, n: int) -> int:
-    """Rank used for fraction ``q`` of ``n`` values (for tests and docs)."""
-    return max(1, math.ceil(q * n - 1e-9))

@@ -58,21 +58,16 @@ def evaluate_full(
     return hist.withColumn("reasons", labelled(conditions)).drop("_rule_amount", "_time_us")
 
 
-def evaluate_stateless(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Add the three positional reason slots to every row (no shuffle)."""
-    return reasons_positional(df, cfg)
-
-
 def detect_stateless(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Rows on which a per-row rule fired, with their three reason slots.
 
-    A plain superset of the rule conditions (amount above the lower of the two
-    amount thresholds, or a risky country) goes first so the scan can skip row
+    A plain superset of the rule conditions (amount from the lower of the two
+    amount thresholds on, or a risky country) goes first so the scan can skip row
     groups by their statistics; the exact conditions follow.  NaN amounts fire
     no rule, so a row group skipped despite holding one loses nothing.
     """
     floor = min(float(cfg.high_value), float(cfg.round_floor))
-    coarse = (F.col("amount") > F.lit(floor)) | F.col("country").isin(*cfg.risk_countries)
+    coarse = (F.col("amount") >= F.lit(floor)) | F.col("country").isin(*cfg.risk_countries)
     return reasons_positional(df.where(coarse).where(stateless_suspicious(cfg)), cfg)
 
 

@@ -133,8 +133,9 @@ def alerts_per_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_live_stream(spark: SparkSession, source_dir: str, out_dir: str, cfg: RuleConfig = DEFAULT_RULES):
-    """Five-rule stream that skips the files already landed at its first start."""
+    """Five-rule stream that skips the messages already landed at its first start."""
     utc_session(spark)
-    stream = spark.readStream.schema(J.TOPIC_SCHEMA).parquet(source_dir).select("*", "_metadata")
-    live = J.live_marker_filter(spark, stream, f"{out_dir}/live_since")
+    stream = spark.readStream.schema(J.TOPIC_SCHEMA).parquet(source_dir)
+    backlog = spark.read.schema(J.TOPIC_SCHEMA).parquet(source_dir)
+    live = J.live_marker_filter(spark, stream, backlog, f"{out_dir}/live_since")
     return J.start_full_stream(live, f"{out_dir}/out", f"{out_dir}/checkpoint", cfg)

@@ -250,7 +250,7 @@ def payload_field_census(spark, base_dir) -> DataFrame:
 
 def country_code_audit(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Country values on evaluable messages that are not two letters A-Z."""
-    acc = _accepted(spark, base_dir).where(~F.coalesce(F.col("country").rlike("^[A-Z]{2}$"), F.lit(False)))
+    acc = _accepted(spark, base_dir).where(~F.coalesce(F.col("country").rlike(r"\A[A-Z]{2}\z"), F.lit(False)))
     out = acc.groupBy("country").agg(F.count(F.lit(1)).alias("messages"), count_distinct_with_null("user_id").alias("users"))
     cleaned = F.upper(F.regexp_replace(F.col("country"), r"^\s+|\s+$", ""))
     return out.withColumn("would_be_risky", F.coalesce(cleaned.isin(*cfg.risk_countries), F.lit(False)))

@@ -9,21 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def load_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``base_dir``.
-
-    A table stored in fewer splits than the cluster has cores (a few large row
-    groups) would run every per-row step before the first shuffle in those few
-    tasks.  With ``spread`` such a table is first dealt round-robin over all
-    cores; the extra shuffle is bounded by cores x split size, and tables
-    large enough to fill the cluster are not shuffled.
-    """
-    df = spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``base_dir``."""
+    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
     local = tempfile.mkdtemp(prefix="txscreen-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -1,9 +1,9 @@
 """Versioned tables in a shared folder: atomic replace and keyed merge.
 
-A table lives under ``base``: each write goes to a new ``v=<n>`` folder, and
-the ``_LATEST`` marker is switched only after the data is complete, so readers
-never see a half-written table and a failed write leaves the previous version
-in place.  (A table format with transactions, where available, does the same.)
+A table lives under ``base``: each write goes to a new ``v=<n>`` folder, and the
+highest version with Spark's ``_SUCCESS`` file is current.  That file appears in
+one step after all data, so readers never see a half-written table and a write
+that stops at any point leaves the previous version in place.  (A table format with transactions, where available, does the same.)
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MARKER = "_LATEST"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -21,28 +18,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def latest_version(spark: SparkSession, base: str) -> int | None:
-    fs, marker = _fs(spark, f"{base.rstrip('/')}/{MARKER}")
-    if not fs.exists(marker):
+    """The highest version whose write has completed."""
+    fs, folder = _fs(spark, base)
+    if not fs.exists(folder):
         return None
-    stream = fs.open(marker)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-        )
-        return int(reader.readLine().strip())
-    finally:
-        stream.close()
-
-
-def _set_latest(spark: SparkSession, base: str, version: int) -> None:
-    fs, tmp = _fs(spark, f"{base.rstrip('/')}/{MARKER}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(f"{version}\n", "utf-8"))
-    out.close()
-    _, marker = _fs(spark, f"{base.rstrip('/')}/{MARKER}")
-    if fs.exists(marker):
-        fs.delete(marker, False)
-    fs.rename(tmp, marker)
+    done = []
+    for status in fs.listStatus(folder):
+        path = status.getPath()
+        complete = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        if path.getName().startswith("v=") and fs.exists(complete):
+            done.append(int(path.getName()[2:]))
+    return max(done, default=None)
 
 
 def read_table(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
@@ -63,7 +49,6 @@ def replace_table(df: DataFrame, base: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base.rstrip('/')}/v={version:08d}")
-    _set_latest(spark, base, version)
     return version
 
 

@@ -20,7 +20,6 @@ from txscreen.operators.fence import fence
 from txscreen.session import enable_json_last_key_wins
 
 KAFKA_KEY = ("kafka_partition", "kafka_offset")
-ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 TX_FIELDS = ("transaction_id", "user_id", "amount", "country", "timestamp")
 ALERT_OWNED_FIELDS = ("reasons", "detected_at")
 
@@ -72,7 +71,9 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     def scalar(t):
         return t.isNull() | t.isin("string", "number", "null")
 
-    amount_ok = types["amount"].isNull() | (types["amount"] == "number")
+    # A number too large for a double would be read as infinity.
+    finite = F.abs(F.try_variant_get(v, "$.amount", "double")) < float("inf")
+    amount_ok = types["amount"].isNull() | ((types["amount"] == "number") & F.coalesce(finite, F.lit(False)))
     fields_ok = scalar(types["transaction_id"]) & scalar(types["user_id"]) & scalar(types["country"])
     error = (
         F.when(F.col("value").isNull(), F.lit("null_value"))

@@ -30,8 +30,6 @@ from txscreen.streaming.state import (
 )
 
 TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
-# How long landed copies of a message are remembered for de-duplication.
-DEFAULT_DEDUP_DELAY = "2 hours"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -76,12 +74,14 @@ def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting: st
     )
 
 
-def dedup_messages(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop landed copies of a message (same partition, offset and arrival time).
+def dedup_messages(stream: DataFrame) -> DataFrame:
+    """Drop landed copies of a message (same partition and offset).
 
-    The watermark on arrival time bounds the de-duplication state.
+    There is no watermark: a partition may land any time after the others, and
+    a watermark would drop its messages, not only copies. The checkpoint
+    therefore keeps the coordinates of every message seen.
     """
-    return stream.withWatermark("kafka_ts", delay).dropDuplicates(["kafka_partition", "kafka_offset", "kafka_ts"])
+    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def snapshot_seeds(snapshot: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -98,14 +98,13 @@ def screen_full_stream(
     stream: DataFrame,
     cfg: RuleConfig = DEFAULT_RULES,
     snapshot: DataFrame | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> DataFrame:
     """Per-message results of the five-rule detector on a topic stream.
 
     Output rows carry ``kind``: 'evaluated' rows have flags and reasons;
     'rejected' rows carry the quarantine ``error``.
     """
-    c = T.classify_transactions(dedup_messages(stream, dedup_delay))
+    c = T.classify_transactions(dedup_messages(stream))
     accepted = c.where(F.col("error").isNull()).select(
         user_key(F.col("user_id")).alias("_ukey"),
         "kafka_partition",
@@ -276,9 +275,9 @@ def start_full_stream(
     )
 
 
-def screen_stateless_stream(stream: DataFrame, cfg: RuleConfig = DEFAULT_RULES, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def screen_stateless_stream(stream: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per-message results of the three-rule detector (no per-user state)."""
-    c = T.classify_transactions(dedup_messages(stream, dedup_delay))
+    c = T.classify_transactions(dedup_messages(stream))
     ok = c.where(F.col("error_stateless").isNull()).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "transaction_id", "user_id", "amount", "country",
         F.col("timestamp_text").alias("timestamp"),
@@ -461,20 +460,22 @@ def minute_count_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(_batch_path(f"{out_dir}/totals", latest))
 
 
-def live_marker_filter(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
-    """Skip the backlog present at the first start of a file-landed topic.
+LANDED_SCHEMA = "kafka_partition int, backlog_end bigint"
 
-    The first start records its start time in ``marker_dir``; every later
-    restart reuses it, and only files modified after it are screened.  (On
-    Kafka use ``read_topic_kafka(..., starting="latest")`` instead.)
-    """
-    import time
 
-    from txscreen.sinks.tables import latest_version, _set_latest
+def live_marker_filter(spark: SparkSession, stream: DataFrame, backlog: DataFrame, marker_dir: str) -> DataFrame:
+    """Skip the backlog present at the first start of a file-landed topic.
 
-    since = latest_version(spark, marker_dir)
-    if since is None:
-        since = int(time.time() * 1000)
-        _set_latest(spark, marker_dir, since)
-    cutoff = F.timestamp_millis(F.lit(since))
-    return stream.where(F.col("_metadata.file_modification_time") > cutoff).drop("_metadata")
+    The first start records, per partition, the highest offset of ``backlog``,
+    the topic as it has landed by then; every later restart reuses this record.
+    Messages beyond it, and partitions that had none, are screened. (On Kafka
+    use ``read_topic_kafka(..., starting="latest")`` instead.)
+    """
+    from txscreen.sinks.tables import read_table, replace_table
+
+    ends = read_table(spark, marker_dir, LANDED_SCHEMA)
+    if ends is None:
+        replace_table(backlog.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("backlog_end")), marker_dir)
+        ends = read_table(spark, marker_dir, LANDED_SCHEMA)
+    fresh = F.col("backlog_end").isNull() | (F.col("kafka_offset") > F.col("backlog_end"))
+    return stream.join(F.broadcast(ends), "kafka_partition", "left").where(fresh).select(*stream.columns)  # one row a partition
