@@ -71,8 +71,41 @@ def small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SMALL else rows
 
 
+def _parity(found: np.ndarray) -> bytes:
+    """For each of at least four places a shingle, whether an odd number of shingles falls there."""
+    places = max(64, 4 << (len(found) - 1).bit_length()) if len(found) else 64
+    odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that two sets differ in at least, from their parities; the longer one is folded."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out the pairs (home, guest) of single sets whose parities prove that they differ too much.
+
+    ``sets`` has id, n and parity of sets that are alone in their family; all
+    other pairs stay.
+    """
+
+    @F.pandas_udf("boolean")
+    def able(n: pd.Series, a: pd.Series, m: pd.Series, b: pd.Series) -> pd.Series:
+        shared = [(x + y - least_difference(p, q)) / 2 if p and q else x + y for x, p, y, q in zip(n.fillna(0), a, m.fillna(0), b)]
+        need = (n.fillna(0) + m.fillna(0)) * percent / (100 + percent)
+        return pd.Series(shared) >= need - 1e-6
+
+    sides = [sets.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("parity").alias(f"{c}_parity")) for c in ("home", "guest")]
+    known = pairs.join(sides[0], "home", "left").join(sides[1], "guest", "left")
+    return known.filter(able("home_n", "home_parity", "guest_n", "guest_parity")).select("home", "guest")
+
+
 def describe_sets(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """id, n (shingles), digest, pivots and prefix of each text's set.
+    """id, n (shingles), digest, pivots, parity and prefix of each text's set.
 
     The prefix holds the first shingles of the set, rare ones before common
     ones: two sets that reach the threshold have one of them in common.
@@ -88,10 +121,10 @@ def describe_sets(docs: DataFrame, common: np.ndarray, size: int, percent: int)
                 prefix = found[order[: n - -(-percent * n // 100) + 1 if n else 0]]
                 salted = [mix(found ^ np.uint64(k + 1)) for k in range(PIVOTS)] if n else []
                 digest = f"{int(spread.sum()):x}-{int(np.bitwise_xor.reduce(spread)):x}"
-                rows.append((n, digest, np.array([x.min() for x in salted], np.uint64).view(np.int64), prefix.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "digest", "pivots", "prefix"]).assign(id=batch["id"].to_numpy())
+                rows.append((n, digest, np.array([x.min() for x in salted], np.uint64).view(np.int64), _parity(found), prefix.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n", "digest", "pivots", "parity", "prefix"]).assign(id=batch["id"].to_numpy())
 
-    return docs.mapInPandas(describe, "n long, digest string, pivots array<long>, prefix array<long>, id long")
+    return docs.mapInPandas(describe, "n long, digest string, pivots array<long>, parity binary, prefix array<long>, id long")
 
 
 def _compare(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
@@ -210,25 +243,29 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     full = sets.filter("n > 0")
     copies = full.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
     copies = stage(copies, "copies")
-    narrow = full.select("id", "n", "digest", "pivots").join(copies, ["digest", "n"], "left")
-    narrow = stage(narrow.select("id", "n", F.coalesce("first", "id").alias("first"), "pivots"), "narrow")
+    narrow = full.select("id", "n", "digest", "pivots", "parity").join(copies, ["digest", "n"], "left")
+    narrow = stage(narrow.select("id", "n", F.coalesce("first", "id").alias("first"), "pivots", "parity"), "narrow")
     different = narrow.filter("id = first")
 
-    looked_up = different.select("id", F.posexplode("pivots").alias("k", "pivot"))
-    pivots = looked_up.groupBy("k", "pivot").agg(F.min("id").alias("home")).join(looked_up, ["k", "pivot"]).filter("home != id")
-    pairs = pivots.select("home", F.col("id").alias("guest")).distinct()
+    # Families are only a head start: whatever they miss is found through the index.
+    looked_up = different.select("id", "n", F.posexplode("pivots").alias("k", "pivot"))
+    pivots = looked_up.groupBy("k", "pivot").agg(F.min(F.struct("id", "n")).alias("home"))
+    near = (F.least("n", "home.n") * 100 >= F.greatest("n", "home.n") * percent) & (F.col("id") != F.col("home.id"))
+    met = looked_up.join(pivots, ["k", "pivot"]).filter(near).groupBy(F.col("home.id").alias("home"), F.col("id").alias("guest")).count()
+    pairs = met.filter("count > 1").select("home", "guest")
     single = different.select(F.col("id").alias("family"), "id", "n")
-    links = _verified(pairs, single, rows, size, percent)
+    links = _verified(_promising(pairs, different, percent), single, rows, size, percent)
     equal = narrow.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     families = components(links.unionByName(equal)).withColumnRenamed("component_id", "family")
 
     member = F.coalesce("family", "id").alias("family")
     named = full.select("id", "n", "prefix").join(families, F.col("id") == F.col("node"), "left").select("id", "n", "prefix", member)
     grouped = different.join(families, F.col("id") == F.col("node"), "left").select("id", "n", member)
-    joined = components(_verified(_index_pairs(named, percent), grouped, rows, size, percent).join(
-        families.select(F.col("node").alias("a"), F.col("family").alias("fa")), "a", "left").join(
-        families.select(F.col("node").alias("b"), F.col("family").alias("fb")), "b", "left").select(
-        F.coalesce("fa", "a").alias("a"), F.coalesce("fb", "b").alias("b")))
+    alone = different.join(families, F.col("id") == F.col("node"), "left_anti")
+    found = _verified(_promising(_index_pairs(named, percent), alone, percent), grouped, rows, size, percent)
+    for end in ("a", "b"):
+        found = found.join(families.select(F.col("node").alias(end), F.col("family").alias(f"{end}_family")), end, "left")
+    joined = components(found.select(F.coalesce("a_family", "a").alias("a"), F.coalesce("b_family", "b").alias("b")))
     whole = sets.select("id", "n").join(families, F.col("id") == F.col("node"), "left").select("id", "n", member)
     found = whole.join(joined, F.col("family") == F.col("node"), "left")
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "family").alias("component_id"))
