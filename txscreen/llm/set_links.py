@@ -243,7 +243,7 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     full = sets.filter("n > 0")
     copies = full.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
     copies = stage(copies, "copies")
-    narrow = full.select("id", "n", "digest", "pivots", "parity").join(copies, ["digest", "n"], "left")
+    narrow = full.select("id", "n", "digest", "pivots", "parity").join(small(copies), ["digest", "n"], "left")
     narrow = stage(narrow.select("id", "n", F.coalesce("first", "id").alias("first"), "pivots", "parity"), "narrow")
     different = narrow.filter("id = first")
 
@@ -256,7 +256,8 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     single = different.select(F.col("id").alias("family"), "id", "n")
     links = _verified(_promising(pairs, different, percent), single, rows, size, percent)
     equal = narrow.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    families = components(links.unionByName(equal)).withColumnRenamed("component_id", "family")
+    families = stage(components(links.unionByName(equal)).withColumnRenamed("component_id", "family"), "families")
+    families = small(families)
 
     member = F.coalesce("family", "id").alias("family")
     named = full.select("id", "n", "prefix").join(families, F.col("id") == F.col("node"), "left").select("id", "n", "prefix", member)
