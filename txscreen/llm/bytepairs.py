@@ -11,7 +11,7 @@ import functools
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 import regex
 
@@ -23,6 +23,8 @@ _WIDE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 # Words whose ids one worker remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
+# Pieces of other kinds, such as punctuation, that it remembers.
+REMEMBERED_PIECES = 1 << 16
 
 
 @functools.cache
@@ -46,21 +48,26 @@ def as_characters(piece: str) -> str:
 class WordIds(dict):
     """Ids of a word that follows a space, as little-endian unsigned 32-bit integers; learnt when first asked for."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], Sequence[int]]):
         super().__init__()
         self._encode = encode
+        self._other_piece = functools.lru_cache(REMEMBERED_PIECES)(self._encoded)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self._pieces(" " + word)
+        ids = self[word] = self._encoded(" " + word) if word.isalpha() else self._pieces(" " + word)
         return ids
 
-    def _pieces(self, text: str) -> bytes:
-        whole = text[1:].isalpha() and text[0] == " "
-        ids = [i for piece in ([text] if whole else SPLIT.findall(text)) for i in self._encode(as_characters(piece))]
+    def _encoded(self, piece: str) -> bytes:
+        ids = self._encode(as_characters(piece))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _pieces(self, text: str) -> bytes:
+        """The ids of any text; its plain words are looked up like all others."""
+        pieces = SPLIT.findall(text)
+        return b"".join(self[p[1:]] if p[0] == " " and p[1:].isalpha() else self._other_piece(p) for p in pieces)
+
     def of_text(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
@@ -75,6 +82,7 @@ def json_vocabulary(path: str) -> WordIds:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path).model
+    model._resize_cache(0)  # words are remembered here
     return WordIds(lambda piece: [token.id for token in model.tokenize(piece)])
 
 
