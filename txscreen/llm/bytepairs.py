@@ -22,7 +22,7 @@ SPLIT = regex.compile(
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 # Words whose ids one worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 # Pieces of other kinds, such as punctuation, that it remembers.
 REMEMBERED_PIECES = 1 << 16
 

@@ -24,6 +24,8 @@ from txscreen.llm.ranks import add_rank
 GAP = 0.002
 # Lengths count in steps of this many ids in the plan, which costs under one percent of the room.
 STEP = 8
+# Texts whose pieces a worker holds at once.
+TEXTS = 500
 _TINY = 1e-9
 
 
@@ -132,9 +134,9 @@ def cut_texts(docs: DataFrame, vocabulary: str, room: int = 1024, key: str = "do
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = json_vocabulary(vocabulary), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for part in (b.iloc[k : k + TEXTS] for b in batches for k in range(0, len(b), TEXTS)):
             found = []
-            for k, t in zip(batch["key"], batch["text"]):
+            for k, t in zip(part["key"], part["text"]):
                 ids = words.of_text(t) + end
                 found += [(k, a // 4, len(ids) // 4, ids[a : a + 4 * room]) for a in range(0, len(ids), 4 * room)]
             yield pd.DataFrame(found, columns=["key", "start", "doc_tokens", "ids"])

@@ -31,7 +31,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return out
 
 
-_UP, _DOWN = _powers(_BASE, 2 * RUN_BYTES), _powers(_BASE_INVERSE, 2 * RUN_BYTES)
+_UP, _DOWN = _powers(_BASE, RUN_BYTES), _powers(_BASE_INVERSE, RUN_BYTES)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
