@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from txscreen.llm import language_profiles, queries, secret_scan, set_links
 from txscreen.session import stage
 
+# Fewer than in a job that only packs: workers still hold what the stages before left in memory.
+REMEMBERED_WORDS = 50_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; documents without any letters go."""
@@ -35,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of the documents in sequences of 1024 ids."""
-    return queries.pack_documents(spark, docs)
+    return queries.pack_documents(spark, docs, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

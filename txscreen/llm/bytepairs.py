@@ -48,13 +48,14 @@ def as_characters(piece: str) -> str:
 class WordIds(dict):
     """Ids of a word that follows a space, as little-endian unsigned 32-bit integers; learnt when first asked for."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
+    def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = REMEMBERED_WORDS):
         super().__init__()
+        self._remembered = remembered
         self._encode = encode
         self._other_piece = functools.lru_cache(REMEMBERED_PIECES)(self._encoded)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self._remembered:
             self.clear()
         ids = self[word] = self._encoded(" " + word) if word.isalpha() else self._pieces(" " + word)
         return ids
@@ -77,13 +78,13 @@ class WordIds(dict):
 
 
 @functools.cache
-def json_vocabulary(path: str) -> WordIds:
+def json_vocabulary(path: str, remembered: int = REMEMBERED_WORDS) -> WordIds:
     """The word ids of a byte-level BPE saved by the tokenizers library; special tokens in a text are plain text."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path).model
     model._resize_cache(0)  # words are remembered here
-    return WordIds(lambda piece: [token.id for token in model.tokenize(piece)])
+    return WordIds(lambda piece: [token.id for token in model.tokenize(piece)], remembered)
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:

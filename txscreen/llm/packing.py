@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscreen.llm.bytepairs import json_vocabulary
+from txscreen.llm.bytepairs import REMEMBERED_WORDS, json_vocabulary
 from txscreen.llm.ranks import add_rank
 
 # Column generation ends when the number of sequences is proven to be within this share of the least.
@@ -123,17 +123,21 @@ def _places(patterns: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["of", "low", "high", "copies", "first", "begin"])
 
 
-def cut_texts(docs: DataFrame, vocabulary: str, room: int = 1024, key: str = "doc_id", text: str = "text", end_id: int = 0) -> DataFrame:
+def cut_texts(
+    docs: DataFrame, vocabulary: str, room: int = 1024, key: str = "doc_id", text: str = "text", end_id: int = 0,
+    remembered: int = REMEMBERED_WORDS,
+) -> DataFrame:
     """Encode whole texts, each with ``end_id`` behind it, and cut them into pieces of at most ``room`` ids.
 
     Returns key, start (the document's ids before the piece), length,
     doc_tokens and ids (little-endian unsigned 32-bit integers). Null and empty
-    texts give the end id alone; repeated rows are all kept.
+    texts give the end id alone; repeated rows are all kept. Each worker keeps the
+    ids of up to ``remembered`` words: more save time, fewer save memory.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = json_vocabulary(vocabulary), np.array([end_id], "<u4").tobytes()
+        words, end = json_vocabulary(vocabulary, remembered), np.array([end_id], "<u4").tobytes()
         for part in (b.iloc[k : k + TEXTS] for b in batches for k in range(0, len(b), TEXTS)):
             found = []
             for k, t in zip(part["key"], part["text"]):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.llm import cap_filters, hilbert_search, language_profiles, mixture_shards, packing, piece_model, secret_scan, set_links, token_files
-from txscreen.llm.bytepairs import tokenizer_file
+from txscreen.llm.bytepairs import REMEMBERED_WORDS, tokenizer_file
 from txscreen.session import new_run_dir, stage
 
 VOCABULARY, RANKS = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
@@ -52,9 +52,9 @@ def round_trip_tokens(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, tokenizers: str | None = None, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every piece of the documents with its place in sequences of 1024 ids."""
-    pieces = packing.cut_texts(docs, tokenizer_file(tokenizers, VOCABULARY), SEQUENCE)
+    pieces = packing.cut_texts(docs, tokenizer_file(tokenizers, VOCABULARY), SEQUENCE, remembered=remembered)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     placed = packing.pack(stage(pieces, "pieces"), SEQUENCE)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
