@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscreen.llm.batches import in_small_batches
+
 SIZE = 1024
 # a-z have codes of their own; other letters share the rest.
 CODES = 64
@@ -83,7 +85,7 @@ def learn_prototypes(labelled: DataFrame, key: str = "doc_id", text: str = "text
 
     Rows with a null text or language are passed over.
     """
-    named = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    named = in_small_batches(labelled).filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     keys = named.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
     chosen = keys.withColumn("order", order).filter(F.col("order") <= EXAMPLES).select("key").distinct()

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscreen.llm.batches import in_small_batches
 from txscreen.llm.bytepairs import REMEMBERED_WORDS, json_vocabulary
 from txscreen.llm.ranks import add_rank
 
@@ -145,7 +146,7 @@ def cut_texts(
                 found += [(k, a // 4, len(ids) // 4, ids[a : a + 4 * room]) for a in range(0, len(ids), 4 * room)]
             yield pd.DataFrame(found, columns=["key", "start", "doc_tokens", "ids"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     pieces = rows.mapInPandas(cut, f"key {kind}, start long, doc_tokens long, ids binary")
     length = (F.octet_length("ids") / 4).cast("long")
     return pieces.select(F.col("key").alias(key), "start", length.alias("length"), "doc_tokens", "ids")

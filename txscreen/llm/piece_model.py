@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txscreen.llm.batches import in_small_batches
 from txscreen.llm.bytepairs import WordIds, byte_characters
 
 
@@ -90,7 +91,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", into: str = "id
 
     Other columns pass through; one named like ``into`` is replaced.
     """
-    kept = docs.drop(into) if into != text else docs
+    kept = in_small_batches(docs if into == text else docs.drop(into))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != text)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

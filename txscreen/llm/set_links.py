@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscreen.llm.batches import in_small_batches
 from txscreen.llm.components import components
 from txscreen.llm.shingles import mix, shingle_sets
 from txscreen.session import stage
@@ -238,7 +239,7 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     and component_id, the smallest key reachable by links, for every row. A
     null or blank text has no shingle and is linked with nothing.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = stage(describe_sets(rows, common_shingles(rows, size), size, percent), "described")
     full = sets.filter("n > 0")
     copies = full.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")

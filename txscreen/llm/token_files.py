@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txscreen.llm.batches import in_small_batches
 from txscreen.llm.bytepairs import json_vocabulary
 
 _SKIPPABLE, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -115,7 +116,7 @@ def write_token_files(
         yield pd.DataFrame({"part": [task.partitionId()], "file": [name], "documents": [found[0]], "tokens": [found[1]]})
 
     ordered = (
-        docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text).alias("text"))
+        in_small_batches(docs).select(F.coalesce(F.col(key).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text).alias("text"))
         .repartitionByRange("key")
         .sortWithinPartitions("key", "text")
     )
