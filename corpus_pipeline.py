@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.llm import language_profiles, queries, secret_scan, set_links
+from txscreen.operators.fence import fence
 from txscreen.session import stage
 
 # Fewer than in a job that only packs: workers still hold what the stages before left in memory.
@@ -18,7 +19,7 @@ REMEMBERED_WORDS = 50_000
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; documents without any letters go."""
-    found = queries.with_language(docs).withColumn("lang", F.col("found.lang"))
+    found = fence(queries.with_language(docs)).withColumn("lang", F.col("found.lang"))
     return found.filter(F.col("lang") != language_profiles.UNDETERMINED).select(*docs.columns)
 
 

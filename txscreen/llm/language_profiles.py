@@ -25,6 +25,8 @@ CODES = 64
 EXAMPLES = 500
 UNDETERMINED = "und"
 _TEXTS, _CHARACTERS = 128, 1 << 20
+# Trigrams whose vectors are held at once.
+_TRIGRAMS = 2048
 
 
 @functools.cache
@@ -62,8 +64,15 @@ def _together(texts: list[str]) -> np.ndarray:
     place[used] = np.arange(len(used))
     counts = np.bincount(owner[1:-1][inside] * len(used) + place[trigram], minlength=len(texts) * len(used))
     first, second, third = _letter_vectors()
-    bound = first[used // CODES**2] * second[used // CODES % CODES] * third[used % CODES]
-    return np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32) @ bound
+    weights = np.sqrt(counts.reshape(len(texts), -1), dtype=np.float32)
+    found = np.zeros((len(texts), SIZE), np.float32)
+    for k in range(0, len(used), _TRIGRAMS):
+        some = used[k : k + _TRIGRAMS]
+        bound = first[some // CODES**2]
+        bound *= second[some // CODES % CODES]
+        bound *= third[some % CODES]
+        found += weights[:, k : k + _TRIGRAMS] @ bound
+    return found
 
 
 def profiles(texts: list[str | None]) -> np.ndarray:
@@ -89,7 +98,8 @@ def learn_prototypes(labelled: DataFrame, key: str = "doc_id", text: str = "text
     keys = named.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
     chosen = keys.withColumn("order", order).filter(F.col("order") <= EXAMPLES).select("key").distinct()
-    texts = named.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(chosen, "key")
+    # At most EXAMPLES keys a language: small enough to leave the texts where they are.
+    texts = named.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(F.broadcast(chosen), "key")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
