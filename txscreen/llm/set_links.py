@@ -32,7 +32,9 @@ FAMILY_SHINGLES, VISITORS = 1 << 20, 2000
 # Rows of a table of ids that may be broadcast; a larger one is joined by a shuffle.
 SMALL = 4_000_000
 # Earlier shingles that tell whether two sets have met before in the index.
-EARLIER = 8
+EARLIER = 2
+# Families of up to so many sets are compared by the parities of each set before any set is fetched.
+FEW = 16
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -88,10 +90,10 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Leave out the pairs (home, guest) of single sets whose parities prove that they differ too much.
+    """Leave out the pairs (home, guest) of families in which parities prove that all sets differ too much.
 
-    ``sets`` has id, n and parity of sets that are alone in their family; all
-    other pairs stay.
+    ``sets`` has family, n and parity of every different set of the families
+    with up to FEW sets; pairs with other families stay.
     """
 
     @F.pandas_udf("boolean")
@@ -100,9 +102,9 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         need = (n.fillna(0) + m.fillna(0)) * percent / (100 + percent)
         return pd.Series(shared) >= need - 1e-6
 
-    sides = [sets.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("parity").alias(f"{c}_parity")) for c in ("home", "guest")]
+    sides = [sets.select(F.col("family").alias(c), F.col("n").alias(f"{c}_n"), F.col("parity").alias(f"{c}_parity")) for c in ("home", "guest")]
     known = pairs.join(sides[0], "home", "left").join(sides[1], "guest", "left")
-    return known.filter(able("home_n", "home_parity", "guest_n", "guest_parity")).select("home", "guest")
+    return known.filter(able("home_n", "home_parity", "guest_n", "guest_parity")).select("home", "guest").distinct()
 
 
 def describe_sets(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -177,7 +179,7 @@ def _verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, size: int,
     ``members`` has family, id and n of every different set; a family that is
     not listed is a single set.
     """
-    listed = stage(members, "members")
+    listed = stage(members.select("family", "id", "n"), "members")
     totals = listed.groupBy("family").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
     # The larger family stays at home.
     named = pairs.join(totals.select(F.col("family").alias("home"), F.struct("sets", "family").alias("h")), "home")
@@ -254,17 +256,18 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     near = (F.least("n", "home.n") * 100 >= F.greatest("n", "home.n") * percent) & (F.col("id") != F.col("home.id"))
     met = looked_up.join(pivots, ["k", "pivot"]).filter(near).groupBy(F.col("home.id").alias("home"), F.col("id").alias("guest")).count()
     pairs = met.filter("count > 1").select("home", "guest")
-    single = different.select(F.col("id").alias("family"), "id", "n")
-    links = _verified(_promising(pairs, different, percent), single, rows, size, percent)
+    single = different.select(F.col("id").alias("family"), "id", "n", "parity")
+    links = _verified(_promising(pairs, single, percent), single, rows, size, percent)
     equal = narrow.filter("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     families = stage(components(links.unionByName(equal)).withColumnRenamed("component_id", "family"), "families")
     families = small(families)
 
     member = F.coalesce("family", "id").alias("family")
     named = full.select("id", "n", "prefix").join(families, F.col("id") == F.col("node"), "left").select("id", "n", "prefix", member)
-    grouped = different.join(families, F.col("id") == F.col("node"), "left").select("id", "n", member)
-    alone = different.join(families, F.col("id") == F.col("node"), "left_anti")
-    found = _verified(_promising(_index_pairs(named, percent), alone, percent), grouped, rows, size, percent)
+    grouped = different.join(families, F.col("id") == F.col("node"), "left").select("id", "n", "parity", member)
+    large = stage(grouped.groupBy("family").count().filter(F.col("count") > FEW).select("family"), "large")
+    few = grouped.join(small(large), "family", "left_anti")
+    found = _verified(_promising(_index_pairs(named, percent), few, percent), grouped, rows, size, percent)
     for end in ("a", "b"):
         found = found.join(families.select(F.col("node").alias(end), F.col("family").alias(f"{end}_family")), end, "left")
     joined = components(found.select(F.coalesce("a_family", "a").alias("a"), F.coalesce("b_family", "b").alias("b")))
