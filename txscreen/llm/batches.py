@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 ROWS, BYTES = 1000, 8 << 20
@@ -16,7 +18,8 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     conf = docs.sparkSession.conf
     for name, most in (("maxRecordsPerBatch", ROWS), ("maxBytesPerBatch", BYTES)):
         key = f"spark.sql.execution.arrow.{name}"
-        now = int(conf.get(key).lower().removesuffix("b"))
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", conf.get(key).strip().lower()).groups()
+        now = int(number) << 10 * " kmgtp".index(unit or " ")
         if not 0 < now <= most:
             conf.set(key, str(most))
     return docs
