@@ -54,18 +54,26 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
 
 
 def candidates(text: Column) -> Column:
-    """An array of the different candidates of a text, each with its first position (from 1) and neighbourhood."""
-    def seen(found: Column) -> Column:
-        at = F.position(found, text)
-        start = F.greatest(at - BEFORE, F.lit(1))
+    """An array of all candidates of a text, each with its position (from 1) and neighbourhood."""
+    def add(known: Column, c: Column) -> Column:
+        start = known["end"] + F.length(c["gaps"])
+        place = F.struct(c["found"].alias("candidate"), start.alias("start"))
+        return F.struct((start + F.length(c["found"])).alias("end"), F.concat(known["places"], F.array(place)).alias("places"))
+
+    def seen(c: Column) -> Column:
+        at, start = c["start"], F.greatest(c["start"] - BEFORE, F.lit(1))
         return F.struct(
-            found.alias("candidate"),
+            c["candidate"].alias("candidate"),
             at.alias("start"),
             F.substring(text, start, at - start).alias("before"),
-            F.substring(text, at + F.length(found), F.lit(AFTER)).alias("after"),
+            F.substring(text, at + F.length(c["candidate"]), F.lit(AFTER)).alias("after"),
         )
 
-    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))), seen)
+    # What lies between the matches gives their positions; nothing follows the last gap.
+    found, gaps = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE, -1)
+    cut = F.filter(F.arrays_zip(found.alias("found"), gaps.alias("gaps")), lambda c: c["found"].isNotNull())
+    none = F.struct(F.lit(1).alias("end"), F.array().cast("array<struct<candidate:string,start:int>>").alias("places"))
+    return F.transform(F.aggregate(cut, none, add, lambda known: known["places"]), seen)
 
 
 def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
@@ -130,7 +138,7 @@ def forest_score(model: RandomForestClassificationModel, known: dict[str, Column
 def find_secrets(text: Column, path: Column, model: RandomForestClassificationModel, least: float = 0.5) -> Column:
     """An array of the secrets of a text: start (from 1), candidate and score; empty for a null or empty text.
 
-    A string that occurs several times in a text is judged and listed once.
+    Each place of a string is judged by its own neighbourhood.
     """
     def measured(c: Column) -> Column:
         known = features(c["candidate"], c["before"], c["after"], path)
