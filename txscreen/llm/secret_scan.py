@@ -13,7 +13,24 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/=_\-]{16,}"
+from txscreen.operators.fence import fence
+
+CHARACTER = r"[A-Za-z0-9+/_\-]"
+
+
+def _value(least: int) -> str:
+    """A whole run of characters with its padding, unless it is itself a name: NAME=value or NAME="value"."""
+    return f"{CHARACTER}{{{least},}}+={{0,2}}+(?!(?<==)[\"']?{CHARACTER})"
+
+
+NAMES = "key|token|secret|passw|pwd|auth|credential|private|bearer"
+# A secret's name and what stands between it and its value.
+LEAD = f"(?i:{NAMES})" + r"[A-Za-z0-9_\-]{0,24}[\"']?\s{0,3}(?::=|=>|[=:])\s{0,3}(?:(?i:bearer|basic|token)\s{1,3})?[\"']?"
+# Short strings count only after a secret's name, which is then part of the match.
+NAMED = f"{LEAD}{_value(6)}"
+CANDIDATE = f"{NAMED}|(?<!{CHARACTER})(?={CHARACTER}{{16}})(?!{CHARACTER}{{0,60}}{LEAD}{CHARACTER}){_value(16)}"
+# Beginnings that services give to their keys.
+PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk-", "xoxb-", "xoxp-", "AIza", "glpat-", "eyJ")
 # Characters around a candidate that count as its neighbourhood.
 BEFORE, AFTER = 40, 12
 REPLACEMENT = "[SECRET]"
@@ -25,7 +42,7 @@ FRAGMENTS = (
     "out our eau elle ment ous est par ión ado con los las nte aba ido er th on an re he in en at es or is it ar te "
     "se ou le un ch ge de el la ra al ri ro ti li sh nd ed ly ea ha st wh"
 ).split()
-FEATURES = ("length", "digits", "transitions", "case_changes", "dictionary", "assigned", "named", "quoted", "test_path", "words")
+FEATURES = ("length", "digits", "transitions", "case_changes", "dictionary", "assigned", "named", "quoted", "test_path", "words", "prefixed")
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -38,7 +55,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
     """What the forest looks at: the string itself, the words around it and where the text comes from."""
     length = F.greatest(F.length(candidate), F.lit(1))
     fragments = "|".join(sorted(FRAGMENTS, key=len, reverse=True))
-    name = r"(?i)(key|token|secret|passw|pwd|auth|credential|private)\w*\W*$"
+    name = f"(?i)({NAMES})" + r"[\w\-]*\W*(basic\s+)?$"
     return {
         "length": F.length(candidate).cast("double"),
         "digits": _share(candidate, "[0-9]"),
@@ -50,6 +67,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("double"),
         "test_path": F.coalesce(path.rlike("(?i)test|example|sample|mock"), F.lit(False)).cast("double"),
         "words": _share(before, "[a-z]{2,}"),
+        "prefixed": candidate.rlike(f"^({'|'.join(PREFIXES)})").cast("double"),
     }
 
 
@@ -57,7 +75,9 @@ def candidates(text: Column) -> Column:
     """An array of all candidates of a text, each with its position (from 1) and neighbourhood."""
     def add(known: Column, c: Column) -> Column:
         start = known["end"] + F.length(c["gaps"])
-        place = F.struct(c["found"].alias("candidate"), start.alias("start"))
+        lead = F.regexp_extract(c["found"], f"^({LEAD}){_value(6)}$", 1)
+        value = F.substring(c["found"], F.length(lead) + 1, F.length(c["found"]))
+        place = F.struct(value.alias("candidate"), (start + F.length(lead)).alias("start"))
         return F.struct((start + F.length(c["found"])).alias("end"), F.concat(known["places"], F.array(place)).alias("places"))
 
     def seen(c: Column) -> Column:
@@ -79,35 +99,67 @@ def candidates(text: Column) -> Column:
 def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     """Findings whose labels are known because they are made up: candidate, before, after, path and is_secret.
 
-    Secrets are random strings given to a name; the others are hashes and
-    identifiers that prose mentions, long words and placeholders.
+    Secrets are random strings and passwords given to a name, bearer tokens, keys
+    with a service's prefix and mixed strings that stand alone; the others are
+    hashes, numbers and identifiers that prose mentions, words and placeholders.
     """
-    def pick(options: list[str], salt: str) -> Column:
-        return F.element_at(F.array(*map(F.lit, options)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
+    def number(salt: str, below: int) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(below)).cast("int")
+
+    def pick(options: list, salt: str) -> Column:
+        return F.element_at(F.array(*(o if isinstance(o, Column) else F.lit(o) for o in options)), number(salt, len(options)) + 1)
+
+    def first(text: Column, length: Column) -> Column:
+        return F.substring(text, F.lit(1), length)
 
     text = F.col("id").cast("string")
     sha, md = F.sha1(F.concat(text, F.lit("a"))), F.md5(F.concat(text, F.lit("b")))
     mixed = F.regexp_replace(F.base64(F.unhex(F.sha2(text, 256))), "=+$", "")
-    some = (F.pmod(F.xxhash64("id", F.lit("n")), F.lit(24)) + 16).cast("int")
-    random = F.element_at(F.array(sha, F.upper(sha), md, mixed, F.substring(mixed, F.lit(1), some)), (F.pmod("id", F.lit(5)) + 1).cast("int"))
-    words = F.concat(*(pick([f for f in FRAGMENTS if len(f) > 1 and f.isascii()], f"w{k}") for k in range(9)))
+    some, few = number("n", 24) + 16, number("few", 10) + 6
+    parts = [f for f in FRAGMENTS if len(f) > 1 and f.isascii()]
+    # The strings that others are made of are columns of their own, which keeps the generated code small.
+    made = {"sha": sha, "md": md, "mixed": mixed, "words": F.concat(*(pick(parts, f"w{k}") for k in range(9)))}
+    rows = fence(spark.range(count).select("id", *(c.alias(n) for n, c in made.items())))
+    sha, md, mixed, words = map(F.col, made)
     # Words of no known language: hexadecimal digits written as letters.
-    strange = F.translate(F.substring(md, F.lit(1), some), "0123456789abcdef", "aeioutnrslhdcmpg")
-    name = pick(["token", "api_key", "SECRET", "password", "auth_token", "TOKEN", "private_key", "aws_secret"], "name")
-    prose = pick(["see the commit ", "the file has checksum ", "and then there was ", "in order of ", "Ref ", "id = ", "url: "], "prose")
-    lead = pick(["the thing was in ", "and for that ", "", "config\n", "ANDING THE "], "lead")
-    kind = F.pmod(F.xxhash64("id", F.lit("kind")), F.lit(8))
-    secret = kind < 4
-    given = F.concat(lead, name, pick([" = ", "=", ": ", " := "], "sign"), pick(['"', "'", ""], "quote"))
-    quote = F.regexp_extract(F.when(secret | (kind == 6), given).otherwise(prose), "[\"']$", 0)
-    candidate = F.when(secret, random).when(kind == 4, sha).when(kind == 5, F.concat(F.upper(F.substring(strange, 1, 1)), F.substring(strange, 2, 40)))
-    candidate = candidate.when(kind == 7, strange).otherwise(words)
-    return spark.range(count).select(
-        candidate.alias("candidate"),
-        F.when(secret | (kind == 6), given).otherwise(prose).alias("before"),
-        F.concat(quote, pick([" and the", ". In", "\nthe", ", of"], "after")).alias("after"),
+    strange = F.translate(first(md, some), "0123456789abcdef", "aeioutnrslhdcmpg")
+    password = F.concat(F.initcap(first(words, number("p", 7) + 4)), (number("d", 9990) + 10).cast("string"))
+    digits = F.translate(first(md, few + 6), "abcdef", "123456")
+    name = pick(["token", "api_key", "SECRET", "password", "auth_token", "TOKEN", "private_key", "aws_secret", "API_KEY"], "name")
+    prose = pick(["see the commit ", "the file has checksum ", "and then there was ", "in order of ", "Ref ", "id = ", "url: ", "AND THE "], "prose")
+    lead = pick(["the thing was in ", "and for that ", "", "config\n", "ANDING THE ", "export ", "https://web/?"], "lead")
+    given = F.concat(lead, name, pick([" = ", "=", "=", ": ", " := "], "sign"), pick(['"', "'", "", ""], "quote"))
+    bearer = F.concat(lead, pick(["Authorization: Bearer ", "authorization: bearer ", "Bearer "], "bearer"))
+    random = pick([sha, F.upper(sha), md, mixed, first(mixed, some)], "random")
+    service = F.concat(pick(list(PREFIXES), "prefix"), pick([F.upper(first(sha, F.lit(16))), first(mixed, some), mixed], "rest"))
+    capital = F.initcap(strange)
+    sign = pick(["-", "_", "/"], "join")
+    slug = F.concat(first(words, few), sign, first(strange, few), sign, pick(parts, "end"))
+    # Candidate, what stands before it and whether it is a secret.
+    kinds = [
+        (random, given, True),
+        (random, given, True),
+        (first(pick([mixed, md], "short"), few), given, True),
+        (password, given, True),
+        (random, bearer, True),
+        (service, pick([prose, given], "where"), True),
+        (first(mixed, some + 4), prose, True),
+        (pick([sha, md, F.upper(sha)], "hash"), prose, False),
+        (pick([strange, capital, F.upper(strange)], "strange"), prose, False),
+        (pick([words, F.initcap(words), F.upper(words)], "words"), prose, False),
+        (pick([words, F.upper(words)], "placeholder"), given, False),
+        (first(pick([words, strange, capital], "word"), few), given, False),
+        (slug, pick([prose, given], "where"), False),
+        (pick([digits, F.concat(digits, first(digits, F.lit(4)))], "digits"), prose, False),
+    ]
+    kind = pick([F.struct(c.alias("candidate"), b.alias("before"), F.lit(float(s)).alias("is_secret")) for c, b, s in kinds], "kind")
+    quote = F.regexp_extract("before", "[\"']$", 0)
+    return fence(rows.select("id", F.inline(F.array(kind)))).select(
+        "candidate",
+        "before",
+        F.concat(quote, pick([" and the", ". In", "\nthe", ", of", "&page=2", ""], "after")).alias("after"),
         pick(["src/app", "web", "docs"], "path").alias("path"),
-        secret.cast("double").alias("is_secret"),
+        "is_secret",
     )
 
 
@@ -152,5 +204,6 @@ def find_secrets(text: Column, path: Column, model: RandomForestClassificationMo
 
 
 def redact(text: Column, secrets: Column) -> Column:
-    """The text with every occurrence of its secrets replaced."""
-    return F.aggregate(secrets, text, lambda t, s: F.replace(t, s["candidate"], F.lit(REPLACEMENT)))
+    """The text with every occurrence of its secrets replaced, longer ones first as they may hold others."""
+    found = F.transform(secrets, lambda s: F.struct(F.length(s["candidate"]).alias("length"), s["candidate"].alias("candidate")))
+    return F.aggregate(F.sort_array(F.array_distinct(found), False), text, lambda t, s: F.replace(t, s["candidate"], F.lit(REPLACEMENT)))
