@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txscreen.config import DEFAULT_EXEC, DEFAULT_RULES, ExecConfig, RuleConfig
 from txscreen.operators.arrival import with_effective_time
 from txscreen.operators.history import HistorySpec, apply_history
+from txscreen.operators.offsets import offset_ranges, outside
 from txscreen.operators.quantiles import exact_quantiles
 from txscreen.operators.reasons import clock_column, filter_suspicious
 from txscreen.operators.totals import count_distinct_with_null, with_totals
@@ -382,15 +383,14 @@ def merge_snapshot(snapshot: DataFrame, accepted: DataFrame, as_of: DataFrame, c
 
 
 SNAPSHOT_SCHEMA = "user_id string, as_of timestamp, times array<bigint>, amounts array<double>"
-OFFSETS_SCHEMA = "kafka_partition int, merged_through bigint"
 
 
 def update_snapshot_table(spark, base_dir: str, snapshot_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Merge the topic's new messages into the versioned snapshot table at ``snapshot_dir``.
 
-    The first run starts from ``user_history``.  Each run records, per topic
-    partition, the highest offset merged; a rerun merges only later offsets,
-    so repeating a run changes nothing.  The snapshot and the offsets are
+    The first run starts from ``user_history``.  Each run records the offset
+    ranges merged so far; a rerun merges only messages outside them, so
+    repeating a run changes nothing and lower offsets that land later count.  The snapshot and the offsets are
     replaced atomically (new version, then the marker).
     """
     from txscreen.sinks.tables import read_table, replace_table
@@ -398,19 +398,14 @@ def update_snapshot_table(spark, base_dir: str, snapshot_dir: str, cfg: RuleConf
     snapshot = read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
     if snapshot is None:
         snapshot = user_history(spark, base_dir)
-    offsets = read_table(spark, f"{snapshot_dir}/offsets", OFFSETS_SCHEMA)
+    offsets = read_table(spark, f"{snapshot_dir}/offsets")
     acc = _accepted(spark, base_dir)
     if offsets is not None:
-        acc = acc.join(offsets, "kafka_partition", "left").where(
-            F.col("merged_through").isNull() | (F.col("kafka_offset") > F.col("merged_through"))
-        ).drop("merged_through")
+        acc = outside(acc, offsets)
     acc = stage(acc.select(*T.DECODED_COLUMNS), "snapshot-new-messages")
     as_of = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
     replace_table(merge_snapshot(snapshot, acc, as_of, cfg), f"{snapshot_dir}/snapshot")
-    seen = tx_topic(spark, base_dir).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("merged_through"))
-    if offsets is not None:
-        seen = seen.unionByName(offsets).groupBy("kafka_partition").agg(F.max("merged_through").alias("merged_through"))
-    replace_table(seen, f"{snapshot_dir}/offsets")
+    replace_table(offset_ranges(tx_topic(spark, base_dir), offsets), f"{snapshot_dir}/offsets")
     return read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txscreen.config import DEFAULT_RULES, RuleConfig
 from txscreen.functions import rules
 from txscreen.operators.history import user_key
+from txscreen.operators.offsets import offset_ranges, outside
 from txscreen.operators.reasons import TX_COLUMNS, clock_column, labelled, reasons_positional
 from txscreen.sinks.messages import alert_lines, full_alert_messages_with_extras, stateless_alert_messages
 from txscreen.sources import topic as T
@@ -460,22 +461,18 @@ def minute_count_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(_batch_path(f"{out_dir}/totals", latest))
 
 
-LANDED_SCHEMA = "kafka_partition int, backlog_end bigint"
-
-
 def live_marker_filter(spark: SparkSession, stream: DataFrame, backlog: DataFrame, marker_dir: str) -> DataFrame:
     """Skip the backlog present at the first start of a file-landed topic.
 
-    The first start records, per partition, the highest offset of ``backlog``,
-    the topic as it has landed by then; every later restart reuses this record.
-    Messages beyond it, and partitions that had none, are screened. (On Kafka
-    use ``read_topic_kafka(..., starting="latest")`` instead.)
+    The first start records the offset ranges of ``backlog``, the topic as it
+    has landed by then; every later restart reuses this record. All other
+    messages are screened, also lower offsets that land later. (On Kafka use
+    ``read_topic_kafka(..., starting="latest")`` instead.)
     """
     from txscreen.sinks.tables import read_table, replace_table
 
-    ends = read_table(spark, marker_dir, LANDED_SCHEMA)
-    if ends is None:
-        replace_table(backlog.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("backlog_end")), marker_dir)
-        ends = read_table(spark, marker_dir, LANDED_SCHEMA)
-    fresh = F.col("backlog_end").isNull() | (F.col("kafka_offset") > F.col("backlog_end"))
-    return stream.join(F.broadcast(ends), "kafka_partition", "left").where(fresh).select(*stream.columns)  # one row a partition
+    landed = read_table(spark, marker_dir)
+    if landed is None:
+        replace_table(offset_ranges(backlog), marker_dir)
+        landed = read_table(spark, marker_dir)
+    return outside(stream, landed)
