@@ -6,11 +6,14 @@ then read from the variant.  Everything stays inside the JVM.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_WHITESPACE = "[ \t\r\n]*"
-END_OF_PAYLOAD = "end-of-payload"
+# Drawn when the job starts, so that no sender can write it.
+END_OF_PAYLOAD = secrets.token_hex(16)
 
 
 def payload_text(value: Column) -> Column:
@@ -22,17 +25,26 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def parse_single_json(text: Column) -> Column:
-    """The variant of ``text`` when it holds exactly one strict JSON value.
+def parse_with_end(text: Column) -> Column:
+    """The variant array of the JSON values in ``text`` and a closing word.
 
     ``try_parse_json`` rejects single quotes, NaN/Infinity literals, a byte
     order mark and truncation, but stops after the first value.  The text is
-    therefore parsed as the first element of an array that ends in a fixed
-    word: anything after the value, a closing bracket included, moves or hides it.
+    therefore parsed as the first element of an array that ends in a word:
+    anything after the value, a closing bracket included, moves or hides it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_PAYLOAD}"]')))
+
+
+def single_value(parsed: Column) -> Column:
+    """The value of a text given to :func:`parse_with_end`, if it holds exactly one strict JSON value.
+
+    Pass a column, not the parse itself: the condition reads it three times.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_PAYLOAD}"]')))
-    ends = F.try_variant_get(v, "$[1]", "string") == END_OF_PAYLOAD
-    return F.when(ends & F.try_variant_get(v, "$[2]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant"))
+    ends = F.try_variant_get(parsed, "$[1]", "string") == END_OF_PAYLOAD
+    return F.when(
+        ends & F.try_variant_get(parsed, "$[2]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant")
+    )
 
 
 def is_object_text(text: Column) -> Column:

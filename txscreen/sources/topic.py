@@ -48,7 +48,9 @@ def with_payload(raw: DataFrame) -> DataFrame:
     return (
         raw.withColumn("value_text", text)
         .withColumn("_utf8", F.col("value").isNotNull() & P.is_utf8(F.col("value")))
-        .withColumn("_v", F.when(F.col("_utf8"), P.parse_single_json(F.col("value_text"))))
+        .withColumn("_parsed", F.when(F.col("_utf8"), P.parse_with_end(F.col("value_text"))))
+        .withColumn("_v", P.single_value(F.col("_parsed")))
+        .drop("_parsed")
         .withColumn("_obj", F.col("_v").isNotNull() & P.is_object_text(F.col("value_text")))
     )
 
