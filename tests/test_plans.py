@@ -21,7 +21,8 @@ def test_full_detector_batch_plan(spark, data_dir):
     tx = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_archive.parquet"))
     plan = _plan(evaluate_full_archive(tx))
     assert "Python" not in plan and "Pandas" not in plan
-    # Full rows move once, hashed on (user, slice); the rising-amount carry hashes the narrow columns of
-    # the same rows once more, after which only per-slice tails move.
-    assert plan.count("REPARTITION_BY_COL") == 2
+    # Full rows move once, hashed on (user, slice). The rising-amount carry moves only the last rows of
+    # each slice, which are chosen before the exchange.
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("WindowGroupLimit") == 2
     assert plan.count("Exchange hashpartitioning(_hist_ukey") >= 1

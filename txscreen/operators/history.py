@@ -14,8 +14,9 @@ runs per (user, slice):
 * **Rising amounts** need the user's last few amounts however old they are.
   Rows deep inside a slice find them in their own slice.  The first rows of a
   slice take the missing tail from the preceding slices: the last amounts of
-  every slice form a small table (a few values per user and slice) whose own
-  window carries them forward, and it is joined back on (user, slice).
+  every slice, taken from the input before it is moved, form a small table (a
+  few values per user and slice) whose own window carries them forward, and it
+  is joined back on (user, slice).
 
 One shuffle on (user, slice) moves the rows and one sort orders them; landed
 copies of a message (identical rows) are adjacent in that order and are
@@ -51,8 +52,9 @@ class HistorySpec:
     """What to compute along each user's timeline.
 
     ``windows`` maps an output column to a trailing window in microseconds.
-    ``amount`` (a non-null double column) enables the rising-amount flag,
-    written to ``rapid_col``.
+    ``amount`` (a double column) enables the rising-amount flag, written to
+    ``rapid_col``.  Rows without an amount count in the windows only; they must
+    come before all other rows of their user.
     """
 
     user: str
@@ -89,6 +91,32 @@ def slice_width_us(min_width_us: int, exec_cfg: ExecConfig) -> int:
     return max(int(exec_cfg.split_seconds) * MICROS_PER_SECOND, int(min_width_us), MICROS_PER_SECOND)
 
 
+def _carried_amounts(df: DataFrame, spec: HistorySpec, keep: int, own_slice: Column) -> DataFrame:
+    """For every (user, slice): the last ``keep - 1`` amounts of the slices before it, oldest first.
+
+    Only the last rows of a slice leave their task: Spark cuts each group before it moves it.
+    """
+    order = [spec.time_us, *spec.order, *[c for c in spec.dedup if c not in spec.order]]
+    rows = df.select(
+        user_key(F.col(spec.user)).alias(_UKEY), own_slice.alias(_SLICE), *order,
+        F.col(spec.amount).alias("_hist_amount"),
+    )
+    newest = Window.partitionBy(_UKEY, _SLICE).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    # Copies of a message share one rank.
+    rank = F.dense_rank() if spec.dedup else F.row_number()
+    last = rows.withColumn(_RN, rank.over(newest)).where(F.col(_RN) < keep)
+    if spec.dedup:
+        last = last.dropDuplicates([_UKEY, _SLICE, _RN])
+    # Every slice needs a row here, also one without amounts.
+    entry = F.when(F.col("_hist_amount").isNotNull(), F.struct((-F.col(_RN)).alias("r"), F.col("_hist_amount").alias("a")))
+    tails = last.groupBy(_UKEY, _SLICE).agg(F.sort_array(F.collect_list(entry)).alias("t"))
+    prev = Window.partitionBy(_UKEY).orderBy(_SLICE).rowsBetween(-(keep - 1), -1)
+    earlier = F.flatten(F.collect_list("t.a").over(prev))
+    return tails.select(
+        _UKEY, _SLICE, F.slice(earlier, F.greatest(F.size(earlier) - (keep - 2), F.lit(1)), keep - 1).alias(_CARRY)
+    )
+
+
 def apply_history(
     df: DataFrame,
     spec: HistorySpec,
@@ -144,20 +172,7 @@ def apply_history(
         .where(~F.col(_CTX))
     )
 
-    # Last (keep - 1) amounts of every slice, carried into the following slices.
-    tails = (
-        out.where(F.col(_OWNED_RANK) > F.col(_OWNED_N) - (keep - 1))
-        .groupBy(_UKEY, _SLICE)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col(_OWNED_RANK).alias("r"), F.col(spec.amount).alias("a")))).alias("t"))
-        .select(_UKEY, _SLICE, F.col("t.a").alias("tail"))
-    )
-    prev = Window.partitionBy(_UKEY).orderBy(_SLICE).rowsBetween(-(keep - 1), -1)
-    carry_all = F.flatten(F.collect_list("tail").over(prev))
-    carry = tails.select(
-        _UKEY,
-        _SLICE,
-        F.slice(carry_all, F.greatest(F.size(carry_all) - (keep - 2), F.lit(1)), keep - 1).alias(_CARRY),
-    )
+    carry = _carried_amounts(df, spec, keep, own_slice)
     joined = out.join(carry, [_UKEY, _SLICE], "left")
     full = F.when(F.col(_OWNED_RANK) >= keep, F.col(_LOCAL)).otherwise(
         F.concat(F.coalesce(F.col(_CARRY), F.array().cast("array<double>")), F.col(_LOCAL))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGES_SCHEMA = "kafka_partition int, slot bigint, first bigint, last bigint"
 # Ranges end at multiples of this, so that a large partition is sorted in many tasks.
 SLOT = 65_536
 
@@ -34,3 +35,17 @@ def outside(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     done = ranges.select(F.col("kafka_partition").alias("_partition"), F.col("slot").alias("_slot"), "first", "last")
     within = (F.col("kafka_partition") == F.col("_partition")) & (_slot() == F.col("_slot"))
     return messages.join(done, within & F.col("kafka_offset").between(F.col("first"), F.col("last")), "left_anti")
+
+
+def unseen(messages: DataFrame, ranges: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``messages`` without those that ``known`` ranges cover.
+
+    ``ranges`` are those of the messages. Only known ranges that overlap them
+    matter; mostly there are none, and the messages stay where they are.
+    """
+    if known is None:
+        return messages
+    mine = ranges.select(*[F.col(c).alias(f"_{c}") for c in ("kafka_partition", "slot", "first", "last")])
+    same = (F.col("kafka_partition") == F.col("_kafka_partition")) & (F.col("slot") == F.col("_slot"))
+    overlap = known.join(mine, same & (F.col("first") <= F.col("_last")) & (F.col("last") >= F.col("_first")), "left_semi")
+    return messages if overlap.isEmpty() else outside(messages, overlap)

@@ -9,16 +9,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_EXEC, DEFAULT_RULES, ExecConfig, RuleConfig
 from txscreen.functions import rules
 from txscreen.functions.timeparse import iso_event_time
+from txscreen.operators.arrival import with_effective_time
+from txscreen.operators.carried import CARRIED, carried_messages
 from txscreen.operators.history import HistorySpec, apply_history
 from txscreen.operators.reasons import labelled, reasons_positional, stateless_suspicious
 
 VELOCITY_COUNT = "trailing_count"
+ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
+# Earlier than any event time that a message can carry (year 0).
+_NO_TIME_US = -70_000_000_000_000_000
+
+# A label and a condition on one decoded message: a column or SQL text.
+Rule = tuple[str, Column | str]
+# Rule settings and the UTC instant from which they judge messages.
+DatedRules = tuple[dt.datetime, RuleConfig]
+
+
+def _full_rules(cfg: RuleConfig, trailing_count: str) -> list[Rule]:
+    """The five built-in rules in their fixed order."""
+    amount = F.col("amount")
+    return [
+        ("HIGH_VALUE", rules.high_value(amount, cfg)),
+        ("HIGH_VELOCITY", F.col(trailing_count) > F.lit(cfg.velocity_max_count)),
+        ("RISK_COUNTRY", rules.risk_country(F.col("country"), cfg)),
+        ("ROUND_AMOUNT", rules.round_amount(amount, cfg)),
+        ("RAPID_INCREASE", F.col("rapid_flag")),
+    ]
+
+
+def with_extra_reasons(df: DataFrame, extra_rules: Sequence[Rule]) -> DataFrame:
+    """Append the labels of the caller's own rules to ``reasons``, in list order.
+
+    A missing amount counts as 0 in the conditions; a condition that is
+    neither true nor false does not fire.
+    """
+    if not extra_rules:
+        return df
+    conditions = [(label, F.expr(c) if isinstance(c, str) else c) for label, c in extra_rules]
+    tested = df.withColumn("_amount", F.col("amount")).withColumn("amount", rules.rule_amount(F.col("amount")))
+    found = tested.withColumn("reasons", F.concat("reasons", labelled(conditions)))
+    return found.withColumn("amount", F.col("_amount")).drop("_amount")
 
 
 def evaluate_full(
@@ -28,34 +67,68 @@ def evaluate_full(
     time_col: str = "event_time",
     order: tuple[str, ...] = ("transaction_id",),
     dedup: tuple[str, ...] = (),
+    extra_rules: Sequence[Rule] = (),
+    dated_rules: Sequence[DatedRules] = (),
 ) -> DataFrame:
     """Evaluate all five rules on every row and add ``reasons`` (compact form).
 
     ``time_col`` (a non-null TIMESTAMP) drives the velocity window; rows of one
     user are ordered by ``(time_col, *order)``.  Also adds ``trailing_count``
     and ``rapid_flag``.  Flagged or not, every row feeds the history.
+
+    ``extra_rules`` are tested besides the five.  A message that arrived
+    (``kafka_ts``) at or after the instant of an entry of ``dated_rules`` is
+    judged by the latest such entry instead of ``cfg``, over the same history;
+    the rising-amount rule always follows ``cfg``.
     """
-    prepared = df.withColumn("_rule_amount", rules.rule_amount(F.col("amount"))).withColumn(
-        "_time_us", F.unix_micros(F.col(time_col))
+    amount = rules.rule_amount(F.col("amount"))
+    if CARRIED in df.columns:
+        amount = F.when(F.col(CARRIED), F.col("amount")).otherwise(amount)
+    prepared = df.withColumn("_rule_amount", amount).withColumn(
+        "_time_us", F.coalesce(F.unix_micros(F.col(time_col)), F.lit(_NO_TIME_US))
     )
+    entries = sorted(dated_rules, key=lambda e: e[0])
+    counts = {cfg.velocity_window_us: VELOCITY_COUNT}
+    for _, dated in entries:
+        counts.setdefault(dated.velocity_window_us, f"_count_{dated.velocity_window_us}")
     spec = HistorySpec(
         user="user_id",
         time_us="_time_us",
         order=tuple(order),
-        windows=((VELOCITY_COUNT, cfg.velocity_window_us),),
+        windows=tuple((name, width) for width, name in counts.items()),
         amount="_rule_amount",
         dedup=tuple(dedup),
     )
     hist = apply_history(prepared, spec, cfg, exec_cfg)
-    amount, country = F.col("amount"), F.col("country")
-    conditions = [
-        ("HIGH_VALUE", rules.high_value(amount, cfg)),
-        ("HIGH_VELOCITY", F.col(VELOCITY_COUNT) > F.lit(cfg.velocity_max_count)),
-        ("RISK_COUNTRY", rules.risk_country(country, cfg)),
-        ("ROUND_AMOUNT", rules.round_amount(amount, cfg)),
-        ("RAPID_INCREASE", F.col("rapid_flag")),
-    ]
-    return hist.withColumn("reasons", labelled(conditions)).drop("_rule_amount", "_time_us")
+    reasons = labelled(_full_rules(cfg, VELOCITY_COUNT))
+    for valid_from, dated in entries:
+        found = labelled(_full_rules(dated, counts[dated.velocity_window_us]))
+        reasons = F.when(F.col("kafka_ts") >= F.lit(valid_from), found).otherwise(reasons)
+    judged = hist.withColumn("reasons", reasons).drop("_rule_amount", "_time_us", *[c for c in counts.values() if c != VELOCITY_COUNT])
+    return with_extra_reasons(judged, extra_rules)
+
+
+def evaluate_arrivals(
+    accepted: DataFrame,
+    cfg: RuleConfig = DEFAULT_RULES,
+    exec_cfg: ExecConfig = DEFAULT_EXEC,
+    history: DataFrame | None = None,
+    dedup: tuple[str, ...] = (),
+    extra_rules: Sequence[Rule] = (),
+    dated_rules: Sequence[DatedRules] = (),
+) -> DataFrame:
+    """Five-rule evaluation in arrival order, as a live detector sees messages.
+
+    Velocity uses the effective time (latest event time so far per user), so a
+    late message counts at the user's current time.  Users continue the
+    ``history`` of an earlier run; the result then also holds their earlier
+    messages, marked in the column ``carried``.
+    """
+    if history is not None:
+        earlier = carried_messages(history, accepted)
+        accepted = accepted.withColumn(CARRIED, F.lit(False)).unionByName(earlier, allowMissingColumns=True)
+    timed = with_effective_time(accepted, "user_id", "event_time", exec_cfg=exec_cfg)
+    return evaluate_full(timed, cfg, exec_cfg, "effective_time", ARRIVAL_ORDER, dedup, extra_rules, dated_rules)
 
 
 def detect_stateless(df: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:

@@ -7,13 +7,16 @@ and checkpoints go to a fresh folder under the session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_RULES, RuleConfig
-from txscreen.session import new_run_dir, utc_session
+from txscreen.plans.detect import DatedRules, Rule
+from txscreen.session import load_table, new_run_dir, utc_session
 from txscreen.streaming import jobs as J
 
 FULL_ALERTS_SCHEMA = (
@@ -38,11 +41,15 @@ def run_full_stream(
     cfg: RuleConfig = DEFAULT_RULES,
     snapshot: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
+    **options,
 ) -> None:
-    """Start (or resume) the five-rule stream over ``source_path`` and wait for it to drain."""
+    """Start (or resume) the five-rule stream over ``source_path`` and wait for it to drain.
+
+    ``options`` go to :func:`txscreen.streaming.jobs.start_full_stream`.
+    """
     utc_session(spark)
     stream = J.read_topic_files(spark, source_path, max_files_per_trigger)
-    query = J.start_full_stream(stream, f"{out_dir}/out", f"{out_dir}/checkpoint", cfg, snapshot)
+    query = J.start_full_stream(stream, f"{out_dir}/out", f"{out_dir}/checkpoint", cfg, snapshot, **options)
     query.awaitTermination()
 
 
@@ -66,21 +73,80 @@ def detect_full_stream(spark: SparkSession, base_dir: str, cfg: RuleConfig = DEF
 
 def detect_full_warm_start(spark: SparkSession, base_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Five-rule stream whose users start from the exported history snapshot."""
-    from txscreen.plans.topic import audit_snapshot, user_history
-
     utc_session(spark)
-    snapshot = user_history(spark, base_dir)
-    require_sorted_snapshot(audit_snapshot(snapshot, cfg))
     out = new_run_dir(spark, "detect-full-warm")
-    run_full_stream(spark, topic_path(base_dir), out, cfg, snapshot=snapshot)
+    run_full_stream(spark, topic_path(base_dir), out, cfg, snapshot=load_table(spark, base_dir, "user_history"))
     return full_stream_alerts(spark, out)
 
 
-def require_sorted_snapshot(audit: DataFrame) -> None:
-    """Refuse a warm start from a snapshot whose time arrays are out of order."""
-    bad = audit.where(~F.col("times_sorted")).limit(1).count()
-    if bad:
-        raise ValueError("user history snapshot has unsorted times; refusing warm start")
+# Rules added to the five by default: refunds, and payments that name no country.
+EXTRA_RULES = (
+    ("REFUND", "amount < 0"),
+    ("NO_COUNTRY", "country IS NULL OR country = ''"),
+)
+
+
+def detect_custom_rules(spark: SparkSession, base_dir: str, extra_rules: Sequence[Rule] = EXTRA_RULES,
+                        cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Five-rule stream screening with the caller's own rules besides the built-in ones.
+
+    Tables take the same list: see :func:`txscreen.plans.detect.evaluate_arrivals`.
+    """
+    out = new_run_dir(spark, "detect-custom-rules")
+    run_full_stream(spark, topic_path(base_dir), out, cfg, extra_rules=extra_rules)
+    return full_stream_alerts(spark, out).drop("extras", "detected_at")
+
+
+def _midnight(year: int, month: int, day: int) -> dt.datetime:
+    return dt.datetime(year, month, day, tzinfo=dt.timezone.utc)
+
+
+# Settings in force from each instant on.
+DATED_RULES = (
+    (_midnight(1970, 1, 1), DEFAULT_RULES),
+    (
+        _midnight(2026, 3, 5),
+        RuleConfig(high_value=8000.0, velocity_window_seconds=600, velocity_max_count=8, risk_countries=("XX", "YY")),
+    ),
+)
+
+
+def detect_dated_settings(spark: SparkSession, base_dir: str, settings: Sequence[DatedRules] = DATED_RULES) -> DataFrame:
+    """Five-rule stream screening whose thresholds change over time, over one unbroken history.
+
+    Each message is judged by the settings in force when it arrived
+    (``valid_from`` names them); a wider window reaches back across the change.
+    """
+    out = new_run_dir(spark, "detect-dated-settings")
+    run_full_stream(spark, topic_path(base_dir), out, dated_rules=settings)
+    arrived = load_table(spark, base_dir, "tx_topic").select(*J.KEY, "kafka_ts").dropDuplicates(J.KEY)
+    instants = F.array(*[F.lit(valid_from) for valid_from, _ in settings])
+    latest = F.array_max(F.filter(instants, lambda t: t <= F.col("kafka_ts")))
+    alerts = full_stream_alerts(spark, out).drop("extras", "detected_at")
+    return alerts.join(arrived, J.KEY).withColumn("valid_from", latest).drop("kafka_ts")
+
+
+def publish_alerts_stream(spark: SparkSession, base_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Publish the five-rule stream's alerts as they are raised; returns the messages as a receiver gets them.
+
+    The receiver here is a folder. Any function of a batch of messages and its
+    number can take its place, for example
+    ``lambda messages, _: write_kafka(messages, servers, topic)``.
+    """
+    out = new_run_dir(spark, "publish-alerts")
+
+    def receive(messages: DataFrame, batch_id: int) -> None:
+        messages.write.mode("append").parquet(f"{out}/received")
+
+    run_full_stream(spark, topic_path(base_dir), out, cfg, publish=receive)
+    value = F.parse_json("value")
+    received = spark.read.schema("kafka_partition int, kafka_offset bigint, value string").parquet(f"{out}/received")
+    return received.select(
+        *J.KEY,
+        F.try_variant_get(value, "$.transaction_id", "string").alias("transaction_id"),
+        F.try_variant_get(value, "$.reasons", "array<string>").alias("reasons"),
+        "value",
+    )
 
 
 def run_stateless_stream(spark, source_path: str, out_dir: str, cfg: RuleConfig = DEFAULT_RULES,

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_EXEC, DEFAULT_RULES, ExecConfig, RuleConfig
-from txscreen.operators.arrival import with_effective_time
 from txscreen.operators.history import HistorySpec, apply_history
 from txscreen.operators.offsets import offset_ranges, outside
 from txscreen.operators.quantiles import exact_quantiles
 from txscreen.operators.reasons import clock_column, filter_suspicious
 from txscreen.operators.totals import count_distinct_with_null, with_totals
-from txscreen.plans.detect import evaluate_full
+from txscreen.plans.detect import evaluate_arrivals, evaluate_full
 from txscreen.session import load_table, stage, utc_session
 from txscreen.sources import topic as T
 
@@ -87,25 +86,10 @@ def passthrough_fields(spark, base_dir) -> DataFrame:
 # --- screening ------------------------------------------------------------
 
 
-def screen_arrival_order(
-    accepted: DataFrame, cfg: RuleConfig = DEFAULT_RULES, exec_cfg: ExecConfig = DEFAULT_EXEC
-) -> DataFrame:
-    """Five-rule evaluation in arrival order, as a live detector sees messages.
-
-    Velocity uses the effective time (latest event time so far per user), so a
-    late message counts at the user's current time.  The result equals the
-    streaming detector's output on the same messages.
-    """
-    eff = with_effective_time(accepted, "user_id", "event_time", exec_cfg=exec_cfg)
-    return evaluate_full(
-        eff, cfg, exec_cfg, time_col="effective_time", order=("kafka_ts", "kafka_partition", "kafka_offset")
-    )
-
-
 def topic_alerts_arrival_order(spark, base_dir, clock=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Batch run of the five-rule topic screening in arrival order (alert rows)."""
     acc = stage(_accepted(spark, base_dir, extras=True).select(*T.DECODED_COLUMNS, "extras"), "topic-accepted")
-    flagged = filter_suspicious(screen_arrival_order(acc, cfg), "full")
+    flagged = filter_suspicious(evaluate_arrivals(acc, cfg), "full")
     return flagged.withColumn("detected_at", clock_column(clock)).select(*ALERT_OUTPUT)
 
 
@@ -319,7 +303,7 @@ def new_users_since_snapshot(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES) -
     volume = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"), F.min("kafka_ts").alias("first_seen"))
     alerts = (
         filter_suspicious(
-            screen_arrival_order(stage(_accepted(spark, base_dir).select(*T.DECODED_COLUMNS), "topic-accepted"), cfg),
+            evaluate_arrivals(stage(_accepted(spark, base_dir).select(*T.DECODED_COLUMNS), "topic-accepted"), cfg),
             "full",
         )
         .where(F.col("user_id").isNotNull())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yields a function that writes a table under a name and reads it back; the tables go when the block ends."""
+    folder = new_run_dir(spark, purpose)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -6,9 +6,10 @@ Every transport (a topic, a JSON-lines folder, the console) carries one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscreen.functions.payload import object_map
 from txscreen.functions.timeparse import full_detected_at_text, stateless_detected_at_text
 from txscreen.operators.reasons import TX_COLUMNS
 
@@ -62,6 +63,17 @@ def full_alert_messages_with_extras(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.to_json(merged).alias("value"))
 
 
+def alert_message(sent: Column, reasons: Column, detected_at: Column) -> Column:
+    """A five-rule alert that keeps every field of the transaction as it was sent.
+
+    ``sent`` is the message's variant. Unknown fields, nulls and numeric ids
+    stay; incoming ``reasons`` and ``detected_at`` give way to the alert's own.
+    """
+    own = F.to_variant_object(F.struct(reasons.alias("reasons"), full_detected_at_text(detected_at).alias("detected_at")))
+    fields = F.map_filter(object_map(sent), lambda name, _: ~name.isin("reasons", "detected_at"))
+    return F.to_json(F.map_concat(fields, object_map(own)), {"ignoreNullFields": "false"})
+
+
 def stateless_alert_messages(alerts: DataFrame) -> DataFrame:
     """Three-rule alerts: all seven keys, NULLs written, millisecond ``detected_at`` text."""
     return alerts.select(

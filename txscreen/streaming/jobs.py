@@ -2,31 +2,37 @@
 
 A topic reader yields ``kafka_partition, kafka_offset, kafka_ts, value``; the
 same code serves Kafka (``readStream.format("kafka")``) and landed files.
-Every job writes through ``foreachBatch`` into folders keyed by batch id,
-overwriting a batch folder if that batch is replayed after a failure, so the
-output is exactly-once across restarts; offsets and per-user state live in the
-checkpoint.
+
+Every micro-batch is judged by the operators that judge tables. What they need
+from earlier batches lies beside the output in two small tables: the last
+messages of each user (``history``) and the ranges of offsets already handled
+(``offsets``). A batch writes its outputs and its part of both tables into
+folders named after its number. If it is replayed after a failure, it starts
+from the same predecessors and replaces them, so results are exactly-once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscreen.config import DEFAULT_RULES, RuleConfig
-from txscreen.functions import rules
+from txscreen.functions import payload as P
+from txscreen.operators.carried import CARRIED, HISTORY_SCHEMA, history_after, history_of_snapshot
 from txscreen.operators.history import user_key
-from txscreen.operators.offsets import offset_ranges, outside
-from txscreen.operators.reasons import TX_COLUMNS, clock_column, labelled, reasons_positional
-from txscreen.sinks.messages import alert_lines, full_alert_messages_with_extras, stateless_alert_messages
+from txscreen.operators.offsets import RANGES_SCHEMA, offset_ranges, outside, unseen
+from txscreen.operators.reasons import TX_COLUMNS, clock_column, reasons_positional, stateless_suspicious
+from txscreen.plans.detect import DatedRules, Rule, evaluate_arrivals
+from txscreen.session import enable_json_last_key_wins, passing_tables
+from txscreen.sinks.increments import NUMBER, increment_path, increments_before, is_whole, newest, write_changed
+from txscreen.sinks.messages import alert_lines, alert_message, stateless_alert_messages
 from txscreen.sources import topic as T
 from txscreen.streaming.state import (
-    OUTPUT_SCHEMA,
-    STATE_SCHEMA,
     WATERMARKED_OUTPUT_SCHEMA,
     WATERMARKED_STATE_SCHEMA,
-    make_state_function,
     make_watermarked_velocity_function,
 )
 
@@ -75,111 +81,25 @@ def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting: st
     )
 
 
-def dedup_messages(stream: DataFrame) -> DataFrame:
-    """Drop landed copies of a message (same partition and offset).
+KEY = list(T.KAFKA_KEY)
 
-    There is no watermark: a partition may land any time after the others, and
-    a watermark would drop its messages, not only copies. The checkpoint
-    therefore keeps the coordinates of every message seen.
-    """
-    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])
+# Gets the alert messages of a micro-batch (coordinates and ``value``) and its number.
+Publisher = Callable[[DataFrame, int], None]
 
 
-def snapshot_seeds(snapshot: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """The part of a user-history snapshot the rules can still read."""
-    keep_t, keep_a = cfg.velocity_max_count, cfg.rapid_history - 1
-    return snapshot.select(
-        "user_id",
-        F.slice("times", F.greatest(F.size("times") - (keep_t - 1), F.lit(1)), keep_t).alias("seed_times"),
-        F.slice("amounts", F.greatest(F.size("amounts") - (keep_a - 1), F.lit(1)), keep_a).alias("seed_amounts"),
-    )
-
-
-def screen_full_stream(
-    stream: DataFrame,
-    cfg: RuleConfig = DEFAULT_RULES,
-    snapshot: DataFrame | None = None,
-) -> DataFrame:
-    """Per-message results of the five-rule detector on a topic stream.
+def new_messages(landed: DataFrame, ranges: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier one had, after noting their offsets.
 
-    Output rows carry ``kind``: 'evaluated' rows have flags and reasons;
-    'rejected' rows carry the quarantine ``error``.
+    Copies within the batch stay. A partition may land any time after the
+    others: nothing is dropped for its age.
     """
-    c = T.classify_transactions(dedup_messages(stream))
-    accepted = c.where(F.col("error").isNull()).select(
-        user_key(F.col("user_id")).alias("_ukey"),
-        "kafka_partition",
-        "kafka_offset",
-        F.unix_micros("kafka_ts").alias("kafka_us"),
-        F.unix_micros("event_time").alias("event_us"),
-        "transaction_id",
-        "user_id",
-        rules.rule_amount(F.col("amount")).alias("rule_amount"),
-        F.col("amount").isNotNull().alias("amount_present"),
-        "country",
-        "timestamp",
-        "value",
-    )
-    if snapshot is not None:
-        accepted = accepted.join(snapshot_seeds(snapshot, cfg), "user_id", "left")
-    else:
-        accepted = accepted.withColumn("seed_times", F.lit(None).cast("array<bigint>")).withColumn(
-            "seed_amounts", F.lit(None).cast("array<double>")
-        )
-    flagged = accepted.groupBy("_ukey").applyInPandasWithState(
-        make_state_function(cfg), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
-    amount = F.when(F.col("amount_present"), F.col("rule_amount"))
-    evaluated = flagged.select(
-        F.lit("evaluated").alias("kind"),
-        "kafka_partition",
-        "kafka_offset",
-        F.timestamp_micros("kafka_us").alias("kafka_ts"),
-        "transaction_id",
-        "user_id",
-        amount.alias("amount"),
-        "country",
-        "timestamp",
-        F.timestamp_micros("event_us").alias("event_time"),
-        F.timestamp_micros("effective_us").alias("effective_time"),
-        "velocity_flag",
-        "rapid_flag",
-        labelled(
-            [
-                ("HIGH_VALUE", rules.high_value(amount, cfg)),
-                ("HIGH_VELOCITY", F.col("velocity_flag")),
-                ("RISK_COUNTRY", rules.risk_country(F.col("country"), cfg)),
-                ("ROUND_AMOUNT", rules.round_amount(amount, cfg)),
-                ("RAPID_INCREASE", F.col("rapid_flag")),
-            ]
-        ).alias("reasons"),
-        "value",
-        F.lit(None).cast("string").alias("error"),
-    )
-    rejected = c.where(F.col("error").isNotNull()).select(
-        F.lit("rejected").alias("kind"),
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        *[F.lit(None).cast(t).alias(n) for n, t in _EVALUATED_ONLY],
-        "value",
-        "error",
-    )
-    return evaluated.unionByName(rejected)
-
-
-_EVALUATED_ONLY = (
-    ("transaction_id", "string"),
-    ("user_id", "string"),
-    ("amount", "double"),
-    ("country", "string"),
-    ("timestamp", "string"),
-    ("event_time", "timestamp"),
-    ("effective_time", "timestamp"),
-    ("velocity_flag", "boolean"),
-    ("rapid_flag", "boolean"),
-    ("reasons", "array<string>"),
-)
+    known = increments_before(landed.sparkSession, f"{out_dir}/offsets", batch_id, RANGES_SCHEMA)
+    if known is not None:
+        known = known.drop(NUMBER)
+    noted = offset_ranges(landed, known) if is_whole(batch_id) else ranges
+    noted.write.mode("overwrite").parquet(increment_path(f"{out_dir}/offsets", batch_id))
+    return unseen(landed, ranges, known)
+
 
 FULL_ALERT_COLUMNS = (
     "kafka_partition",
@@ -211,19 +131,15 @@ def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def full_outputs(batch: DataFrame, clock=None):
-    """Split one micro-batch of :func:`screen_full_stream` into alerts and quarantine."""
-    from txscreen.functions import payload as P
-
-    alerts = batch.where((F.col("kind") == "evaluated") & (F.size("reasons") > 0))
-    v = P.parse_single_json(P.payload_text(F.col("value")))
-    alerts = alerts.withColumn("extras", P.extras_map(v, T.TX_FIELDS + T.ALERT_OWNED_FIELDS)).withColumn(
-        "detected_at", clock_column(clock)
-    )
-    rejected = batch.where(F.col("kind") == "rejected").select(
-        "kafka_partition", "kafka_offset", "kafka_ts", P.payload_text(F.col("value")).alias("value_text"), "error"
+def alerts_as_sent(flagged: DataFrame, texts: DataFrame, clock=None) -> DataFrame:
+    """Alert rows with unknown fields (``extras``), detection time and wire form (``value``), from their payload texts."""
+    sent = flagged.join(texts, KEY).withColumn("_v", F.parse_json("value_text")).withColumn("detected_at", clock_column(clock))
+    return sent.select(
+        *[c for c in FULL_ALERT_COLUMNS if c not in ("extras", "detected_at")],
+        P.extras_map(F.col("_v"), T.TX_FIELDS + T.ALERT_OWNED_FIELDS).alias("extras"),
+        "detected_at",
+        alert_message(F.col("_v"), F.col("reasons"), F.col("detected_at")).alias("value"),
     )
-    return alerts.select(*FULL_ALERT_COLUMNS), rejected
 
 
 def start_full_stream(
@@ -235,59 +151,77 @@ def start_full_stream(
     trigger: dict | None = None,
     log_to_console: bool = False,
     write_evaluated: bool = False,
+    extra_rules: Sequence[Rule] = (),
+    dated_rules: Sequence[DatedRules] = (),
+    publish: Publisher | None = None,
 ) -> StreamingQuery:
     """Run the five-rule detector on a stream.
 
     Writes per micro-batch: ``alerts`` (Parquet), ``alert_messages`` (JSON
-    lines in the full detector's format), ``alert_log`` (text lines) and
-    ``rejected`` (Parquet dead letters); with ``write_evaluated`` also the
-    per-message history flags (``evaluated``).
+    lines that keep the transaction as it was sent), ``alert_log`` (text lines)
+    and ``rejected`` (Parquet dead letters); with ``write_evaluated`` also the
+    per-message history flags (``evaluated``).  Users start from ``snapshot``
+    on the first batch.  ``extra_rules`` and ``dated_rules`` are those of
+    :func:`txscreen.plans.detect.evaluate_full`.
+
+    ``publish`` sends the batch's alert messages, read from the stored alerts,
+    to any sink.  If it fails, the stream stops, and its next start repeats the
+    batch: messages can then be sent twice, but none is lost.
+
+    Messages are judged in arrival order within a micro-batch, and batches one
+    after the other.
     """
-    results = screen_full_stream(stream, cfg, snapshot)
+    spark = stream.sparkSession
+    enable_json_last_key_wins(spark)
+    configs = [cfg, *[dated for _, dated in dated_rules]]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            alerts, rejected = full_outputs(batch)
-            alerts = alerts.persist()
-            alerts.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/alerts", batch_id))
-            full_alert_messages_with_extras(alerts).write.mode("overwrite").text(
-                _batch_path(f"{out_dir}/alert_messages", batch_id)
+        def put(df: DataFrame, name: str):
+            df.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/{name}", batch_id))
+
+        with passing_tables(spark, "screening") as keep:
+            decoded = T.classify_transactions(batch).select(*T.DECODED_COLUMNS, "value_text", "error")
+            landed = keep(decoded, "messages")
+            messages = new_messages(landed, keep(offset_ranges(landed), "ranges"), out_dir, batch_id)
+            rejected = messages.where(F.col("error").isNotNull()).select(*KEY, "kafka_ts", "value_text", "error")
+            put(rejected.dropDuplicates(KEY), "rejected")
+
+            known = increments_before(spark, f"{out_dir}/history", batch_id, HISTORY_SCHEMA)
+            if known is None and snapshot is not None:
+                known = history_of_snapshot(snapshot, configs).withColumn(NUMBER, F.lit(-1).cast("long"))
+            history = spark.createDataFrame([], HISTORY_SCHEMA) if known is None else newest(known, ["user_id"])
+            accepted = messages.where(F.col("error").isNull())
+            judged = evaluate_arrivals(
+                accepted.select(*T.DECODED_COLUMNS), cfg, history=history, dedup=T.KAFKA_KEY,
+                extra_rules=extra_rules, dated_rules=dated_rules,
             )
-            lines = alert_lines(alerts)
-            lines.write.mode("overwrite").text(_batch_path(f"{out_dir}/alert_log", batch_id))
-            if log_to_console:
-                for row in lines.toLocalIterator():
-                    print(row.line, flush=True)
-            rejected.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
+            judged = judged.withColumn("velocity_flag", F.col("trailing_count") > cfg.velocity_max_count)
+            screened = keep(judged, "screened")
+            write_changed(history_after(screened, configs), known, f"{out_dir}/history", batch_id, ["user_id"])
+
+            new = screened.where(~F.col(CARRIED))
             if write_evaluated:
-                batch.where(F.col("kind") == "evaluated").select(*EVALUATED_COLUMNS).write.mode("overwrite").parquet(
-                    _batch_path(f"{out_dir}/evaluated", batch_id)
-                )
-            alerts.unpersist()
-        finally:
-            batch.unpersist()
+                put(new.select(*EVALUATED_COLUMNS), "evaluated")
+            texts = accepted.select(*KEY, "value_text").dropDuplicates(KEY)
+            put(alerts_as_sent(new.where(F.size("reasons") > 0), texts), "alerts")
+        alerts = spark.read.parquet(_batch_path(f"{out_dir}/alerts", batch_id))
+        alerts.select("value").write.mode("overwrite").text(_batch_path(f"{out_dir}/alert_messages", batch_id))
+        lines = alert_lines(alerts)
+        lines.write.mode("overwrite").text(_batch_path(f"{out_dir}/alert_log", batch_id))
+        if log_to_console:
+            for row in lines.toLocalIterator():
+                print(row.line, flush=True)
+        if publish is not None:
+            publish(alerts.select(*KEY, "value"), batch_id)
 
     return (
-        results.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def screen_stateless_stream(stream: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Per-message results of the three-rule detector (no per-user state)."""
-    c = T.classify_transactions(dedup_messages(stream))
-    ok = c.where(F.col("error_stateless").isNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "transaction_id", "user_id", "amount", "country",
-        F.col("timestamp_text").alias("timestamp"),
-    )
-    return reasons_positional(ok, cfg), c.where(F.col("error_stateless").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value_text", F.col("error_stateless").alias("error")
-    )
-
-
 STATELESS_ALERT_COLUMNS = ("kafka_partition", "kafka_offset", *TX_COLUMNS, "reasons", "detected_at")
 
 
@@ -299,41 +233,28 @@ def start_stateless_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the three-rule detector on a stream; alerts, JSON messages and dead letters."""
-    evaluated, rejected = screen_stateless_stream(stream, cfg)
-    tagged = evaluated.select(F.lit("evaluated").alias("kind"), "*", F.lit(None).cast("string").alias("value_text"), F.lit(None).cast("string").alias("error"))
-    bad = rejected.select(
-        F.lit("rejected").alias("kind"),
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        *[F.lit(None).cast(t).alias(n) for n, t in (
-            ("transaction_id", "string"), ("user_id", "string"), ("amount", "double"), ("country", "string"),
-            ("timestamp", "string"), ("reasons", "array<string>"),
-        )],
-        "value_text",
-        "error",
-    )
-    results = tagged.unionByName(bad)
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            alerts = batch.where((F.col("kind") == "evaluated") & F.exists("reasons", lambda x: x.isNotNull()))
-            alerts = alerts.withColumn("detected_at", F.date_trunc("millisecond", F.current_timestamp()))
-            alerts = alerts.select(*STATELESS_ALERT_COLUMNS).persist()
-            alerts.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/alerts", batch_id))
-            stateless_alert_messages(alerts).write.mode("overwrite").text(
-                _batch_path(f"{out_dir}/alert_messages", batch_id)
+        with passing_tables(spark, "screening") as keep:
+            error = F.col("error_stateless")
+            decoded = T.classify_transactions(batch).select(
+                *KEY, "kafka_ts", "transaction_id", "user_id", "amount", "country",
+                F.col("timestamp_text").alias("timestamp"), F.when(error.isNotNull(), F.col("value_text")).alias("value_text"),
+                error.alias("error"),
             )
-            batch.where(F.col("kind") == "rejected").select(
-                "kafka_partition", "kafka_offset", "kafka_ts", "value_text", "error"
-            ).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
-            alerts.unpersist()
-        finally:
-            batch.unpersist()
+            landed = keep(decoded, "messages")
+            messages = new_messages(landed, keep(offset_ranges(landed), "ranges"), out_dir, batch_id)
+            rejected = messages.where(F.col("error").isNotNull()).select(*KEY, "kafka_ts", "value_text", "error")
+            rejected.dropDuplicates(KEY).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
+            suspicious = messages.where(F.col("error").isNull() & stateless_suspicious(cfg)).dropDuplicates(KEY)
+            alerts = reasons_positional(suspicious, cfg).withColumn("detected_at", F.date_trunc("millisecond", F.current_timestamp()))
+            alerts.select(*STATELESS_ALERT_COLUMNS).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/alerts", batch_id))
+        alerts = spark.read.parquet(_batch_path(f"{out_dir}/alerts", batch_id))
+        stateless_alert_messages(alerts).write.mode("overwrite").text(_batch_path(f"{out_dir}/alert_messages", batch_id))
 
     return (
-        results.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -424,15 +345,18 @@ def start_alert_minute_counts(
     """
     from txscreen.sources import alerts as A
 
-    decoded = A.classify_alerts(dedup_messages(stream)).where(F.col("error").isNull())
-    tagged = decoded.select(
-        F.date_trunc("minute", "kafka_ts").alias("minute"),
-        F.explode(F.concat(F.array_distinct("labels"), F.array(F.lit("ALL")))).alias("label"),
-    )
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = batch.groupBy("minute", "label").agg(F.count(F.lit(1)).alias("alerts"))
+        with passing_tables(spark, "minute-counts") as keep:
+            labels = F.when(F.col("error").isNull(), F.concat(F.array_distinct("labels"), F.array(F.lit("ALL"))))
+            landed = keep(A.classify_alerts(batch).select(*KEY, "kafka_ts", labels.alias("labels")), "messages")
+            messages = new_messages(landed, keep(offset_ranges(landed), "ranges"), out_dir, batch_id).dropDuplicates(KEY)
+            tagged = messages.select(F.date_trunc("minute", "kafka_ts").alias("minute"), F.explode("labels").alias("label"))
+            partial = keep(tagged.groupBy("minute", "label").agg(F.count(F.lit(1)).alias("alerts")), "counts")
+            add_counts(partial, batch_id)
+
+    def add_counts(partial: DataFrame, batch_id: int) -> None:
         prev_id = _versions_below(spark, f"{out_dir}/totals", batch_id)
         if prev_id is None:
             totals = partial
@@ -446,7 +370,7 @@ def start_alert_minute_counts(
         )
 
     return (
-        tagged.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -1,128 +1,14 @@
-"""Per-user detector state for streams (``applyInPandasWithState``).
-
-For each user the state holds the latest effective event time, the last
-``velocity_max_count`` effective times and the last ``rapid_history - 1``
-amounts: exactly what the velocity and rising-amount rules can still read, so
-state per user is bounded no matter how long the stream runs.  Amount history
-never expires, so no timeout is set.
-
-Within a micro-batch a user's rows are evaluated in arrival order
-(kafka_ts, partition, offset); rows must reach the stream in that order across
-micro-batches for results to equal a batch run.
-"""
+"""Per-user state of the watermarked velocity stream (``applyInPandasWithState``)."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-STATE_SCHEMA = "max_us long, times array<long>, amounts array<double>"
-
-# Message columns carried through the state function unchanged (Arrow-friendly
-# types; amount travels as a non-null rule amount plus a presence flag).
-CARRIED_SCHEMA = (
-    "kafka_partition int, kafka_offset long, kafka_us long, event_us long, "
-    "transaction_id string, user_id string, rule_amount double, amount_present boolean, "
-    "country string, timestamp string, value binary"
-)
-CARRIED_COLUMNS = tuple(part.strip().split(" ")[0] for part in CARRIED_SCHEMA.split(","))
-OUTPUT_SCHEMA = CARRIED_SCHEMA + ", effective_us long, velocity_flag boolean, rapid_flag boolean"
-
-
-class Limits(NamedTuple):
-    """The rule settings the state function needs, as plain numbers."""
-
-    velocity_max_count: int
-    velocity_window_us: int
-    rapid_history: int
-    rapid_min_history: int
-    rapid_factor: float
-
-    @classmethod
-    def of(cls, cfg) -> "Limits":
-        return cls(
-            int(cfg.velocity_max_count),
-            int(cfg.velocity_window_us),
-            int(cfg.rapid_history),
-            int(cfg.rapid_min_history),
-            float(cfg.rapid_factor),
-        )
-
-
-def rising(history: list[float], cfg: Limits) -> bool:
-    """RAPID_INCREASE on the last amounts (oldest first, current last)."""
-    if len(history) < cfg.rapid_min_history:
-        return False
-    for a, b in zip(history, history[1:]):
-        if not a < b:
-            return False
-    total = 0.0
-    for x in history[:-1]:
-        total = total + x
-    return history[-1] > total / (len(history) - 1) * cfg.rapid_factor
-
-
-def step(max_us, times: list[int], amounts: list[float], event_us: int, amount: float, cfg: Limits):
-    """Advance one user's state by one message; return flags and the new state."""
-    max_us = event_us if max_us is None else max(max_us, event_us)
-    times = (times + [max_us])[-(cfg.velocity_max_count + 1):]
-    velocity = len(times) > cfg.velocity_max_count and times[0] > max_us - cfg.velocity_window_us
-    history = (amounts + [amount])[-cfg.rapid_history:]
-    rapid = rising(history, cfg)
-    return velocity, rapid, max_us, times[-cfg.velocity_max_count:], history[-(cfg.rapid_history - 1):]
-
-
-def seed_state(seed_times, seed_amounts, cfg: Limits):
-    """Initial state from an exported snapshot (times ascending, amounts oldest first)."""
-    max_us, times = None, []
-    for t in list(seed_times) if seed_times is not None else []:
-        max_us = int(t) if max_us is None else max(max_us, int(t))
-        times.append(max_us)
-    amounts = [float(a) for a in (list(seed_amounts) if seed_amounts is not None else [])]
-    return max_us, times[-cfg.velocity_max_count:], amounts[-(cfg.rapid_history - 1):]
-
-
-def make_state_function(rule_cfg):
-    """The function given to ``applyInPandasWithState`` for the two history rules.
-
-    This module is shipped to Python workers by value, so workers need not
-    have the package installed.
-    """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cfg = Limits.of(rule_cfg)
-
-    def evaluate(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = list(chunks)
-        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(pdf) > 1:
-            order = np.lexsort(
-                (pdf["kafka_offset"].to_numpy(), pdf["kafka_partition"].to_numpy(), pdf["kafka_us"].to_numpy())
-            )
-            pdf = pdf.iloc[order]
-        if state.exists:
-            max_us, times, amounts = state.get
-            times = [int(t) for t in times]
-            amounts = [float(a) for a in amounts]
-        else:
-            max_us, times, amounts = seed_state(pdf["seed_times"].iat[0], pdf["seed_amounts"].iat[0], cfg)
-        eff, vel, rap = [], [], []
-        for event_us, amount in zip(pdf["event_us"].tolist(), pdf["rule_amount"].tolist()):
-            v, r, max_us, times, amounts = step(max_us, times, amounts, event_us, amount, cfg)
-            eff.append(max_us)
-            vel.append(v)
-            rap.append(r)
-        state.update((max_us, times, amounts))
-        out = pdf[list(CARRIED_COLUMNS)]
-        yield out.assign(effective_us=eff, velocity_flag=vel, rapid_flag=rap)
-
-    return evaluate
-
+from txscreen.config import RuleConfig
 
 WATERMARKED_STATE_SCHEMA = "times array<long>"
 WATERMARKED_OUTPUT_SCHEMA = (
@@ -130,39 +16,41 @@ WATERMARKED_OUTPUT_SCHEMA = (
 )
 
 
-def make_watermarked_velocity_function(rule_cfg):
+def trailing_counts(earlier: np.ndarray, times: np.ndarray, window_us: int) -> np.ndarray:
+    """For each of the sorted ``times``: how many of them up to it, and of the sorted ``earlier`` ones, lie in its window."""
+    start = times - window_us
+    before = np.searchsorted(earlier, times, "right") - np.searchsorted(earlier, start, "right")
+    return before + np.arange(1, len(times) + 1) - np.searchsorted(times, start, "right")
+
+
+def make_watermarked_velocity_function(cfg: RuleConfig):
     """Event-time velocity with bounded lateness and state expiry.
 
     State keeps the user's event times inside the trailing window of the
     latest one; once the watermark passes the latest time plus the window, no
     later row can count them and the state is dropped.  Rows older than the
-    watermark never reach the function (Spark filters them).
+    watermark never reach the function (Spark filters them).  This module is
+    shipped to Python workers by value, so they need not have the package.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cfg = Limits.of(rule_cfg)
-    window_ms = cfg.velocity_window_us // 1000
+    window_us, limit = int(cfg.velocity_window_us), int(cfg.velocity_max_count)
 
     def evaluate(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["event_us", "kafka_partition", "kafka_offset"], kind="mergesort")
-        times = [int(t) for t in state.get[0]] if state.exists else []
-        counts = []
-        for t in pdf["event_us"].tolist():
-            t = int(t)
-            times.append(t)
-            counts.append(sum(1 for x in times if t - cfg.velocity_window_us < x <= t))
-        latest = max(times)
-        times = sorted(x for x in times if x > latest - cfg.velocity_window_us)
-        state.update((times,))
-        state.setTimeoutTimestamp(latest // 1000 + window_ms)
-        out = pdf[["kafka_partition", "kafka_offset", "user_id", "event_us"]].copy()
-        out["trailing_count"] = counts
-        out["flag"] = [c > cfg.velocity_max_count for c in counts]
-        yield out
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = rows.sort_values(["event_us", "kafka_partition", "kafka_offset"], kind="stable")
+        earlier = np.array(state.get[0] if state.exists else [], np.int64)
+        times = rows["event_us"].to_numpy(np.int64)
+        counts = trailing_counts(earlier, times, window_us)
+        known = np.sort(np.concatenate([earlier, times]), kind="stable")
+        latest = int(known[-1])
+        state.update((known[np.searchsorted(known, latest - window_us, "right") :].tolist(),))
+        state.setTimeoutTimestamp((latest + window_us) // 1000)
+        out = rows[["kafka_partition", "kafka_offset", "user_id", "event_us"]]
+        yield out.assign(trailing_count=counts, flag=counts > limit)
 
     return evaluate
