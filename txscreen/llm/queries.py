@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscreen.llm import cap_filters, hilbert_search, language_profiles, mixture_shards, packing, piece_model, secret_scan, set_links, token_files
+from txscreen.llm import (
+    cap_filters, hilbert_search, language_profiles, mixture_shards, packing, piece_model, secret_scan, set_links, token_files, toxicity,
+    whitening,
+)
 from txscreen.llm.bytepairs import REMEMBERED_WORDS, tokenizer_file
 from txscreen.session import new_run_dir, stage
 
@@ -113,3 +116,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return set_links.link_texts(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learnt from the labelled three quarters that are not held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
+    score = F.col("toxicity")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight main components of all, each with variance one; entries count in steps of 1/1024."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whole = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + F.lit(100_000).cast("long"))
+    usable = vectors.filter(whole & (F.size("embedding") > 0)).select("vec_id", steps.alias("steps"))
+    learnt = whitening.learn_whitening(usable.select("steps"))
+    if learnt is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    found = whitening.whiten(usable, learnt)
+    return found.select(
+        "vec_id", "component", F.lit(learnt.n).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(learnt.identity_error).alias("identity_error"),
+    )
