@@ -64,7 +64,7 @@ def labelled(spark):
 
 
 def test_learns_terms_and_leaves_clean_texts_alone(labelled):
-    model = toxicity.learn_toxicity(labelled.filter("doc_id % 3 > 0"))
+    model = toxicity.learn_toxicity(labelled, labelled.filter("doc_id % 3 > 0"))
     assert model.terms == TERMS
     assert "blarp" in model.harmless  # one edit from a term, but usual in harmless texts
     scores = {r.doc_id: (r.toxic, r.toxicity) for r in toxicity.with_toxicity(labelled, model).collect()}
@@ -75,7 +75,7 @@ def test_learns_terms_and_leaves_clean_texts_alone(labelled):
 
 def test_empty_and_one_sided_tables(labelled):
     for some in (labelled.limit(0), labelled.filter("toxic = 0")):
-        model = toxicity.learn_toxicity(some)
+        model = toxicity.learn_toxicity(labelled, some)
         assert model.terms == ()
         assert toxicity.with_toxicity(labelled, model).agg(F.max("toxicity")).first()[0] < 0.3
         assert toxicity.with_toxicity(labelled.limit(0), model).count() == 0

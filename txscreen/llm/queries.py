@@ -122,8 +122,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learnt from the labelled three quarters that are not held out."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
     scored = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
     score = F.col("toxicity")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))

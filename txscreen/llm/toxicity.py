@@ -257,15 +257,18 @@ def _fit(cells: pd.DataFrame) -> tuple[float, ...]:
     return tuple(w.tolist())
 
 
-def learn_toxicity(labelled: DataFrame, examples: int = EXAMPLES, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Learn from about ``examples`` rows whose label ``toxic`` is 0 or 1; rows with a null label or text are passed over.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """Learn from the texts of about ``examples`` rows of ``labels`` (key and ``toxic``, 0 or 1).
 
-    Without toxic examples the model has no terms and scores everything alike.
+    Rows with a null label or text are passed over. Without toxic examples the
+    model has no terms and scores everything alike.
     """
-    known = in_small_batches(labelled).filter(F.col(toxic).isNotNull() & F.col(text).isNotNull())
-    known = known.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"))
-    share = examples / max(examples, known.select("key").count())
-    chosen = known.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    known = labels.filter(F.col(toxic).isNotNull()).select(F.col(key).alias("key"), (F.col(toxic) == 1).alias("toxic"))
+    share = examples / max(examples, known.count())
+    some = known.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    # Bounded by the number of examples, so the texts stay where they are.
+    texts = in_small_batches(docs).filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    chosen = texts.join(F.broadcast(some), "key")
     terms = _learn_terms(chosen)
     found = chosen.select("key", "toxic", mentions(F.col("text"), terms).alias("found")).persist()
     close = found.filter(~F.col("toxic")).select("key", F.explode("found").alias("m")).filter("m.edits > 0")
