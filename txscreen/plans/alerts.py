@@ -10,13 +10,14 @@ from txscreen.functions import rules
 from txscreen.functions.timeparse import iso_event_time
 from txscreen.operators.quantiles import exact_quantiles
 from txscreen.operators.reasons import labelled
+from txscreen.operators.sessions import with_session_start
 from txscreen.session import load_table, utc_session
 from txscreen.sources import alerts as A
 
 
-def alert_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def alert_topic(spark: SparkSession, base_dir: str, name: str = "alert_topic") -> DataFrame:
     utc_session(spark)
-    return load_table(spark, base_dir, "alert_topic")
+    return load_table(spark, base_dir, name)
 
 
 def decode_alerts(spark, base_dir) -> DataFrame:
@@ -110,3 +111,39 @@ def alert_user_summary(spark, base_dir) -> DataFrame:
         F.max("detected_at").alias("last_detected"),
         F.sort_array(F.collect_set("profile")).alias("profiles"),
     )
+
+
+INCIDENT_GAP_SECONDS = 1800
+
+
+def alert_incidents(spark, base_dir, gap_seconds: int = INCIDENT_GAP_SECONDS) -> DataFrame:
+    """Each user's alerts that follow within ``gap_seconds`` on one another, as one incident to review."""
+    alerts = with_session_start(_dedup(spark, base_dir), "user_id", "detected_at", gap_seconds)
+    label = F.explode_outer("labels").alias("label")
+    # Labels are few; they are gathered apart so that they do not multiply the other rows.
+    labels = alerts.select("user_id", "session_start", label).groupBy("user_id", "session_start").agg(
+        F.sort_array(F.collect_set("label")).alias("labels")
+    )
+    incidents = alerts.groupBy("user_id", "session_start").agg(
+        F.max("detected_at").alias("last_detected"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_distinct("transaction_id").alias("transactions"),
+        F.sort_array(F.collect_set("profile")).alias("profiles"),
+        F.max("amount").alias("max_amount"),
+    )
+    same = incidents["user_id"].eqNullSafe(labels["user_id"]) & (incidents["session_start"] == labels["session_start"])
+    return incidents.join(labels, same).select(
+        incidents["user_id"], incidents["session_start"].alias("first_detected"), "last_detected", "alerts", "transactions",
+        "labels", "profiles", "max_amount",
+    )
+
+
+def alert_topic_quality(spark, base_dir) -> DataFrame:
+    """Per arrival date and error: messages of both alert topics that cannot be decoded."""
+    topics = [A.rejected_alerts(alert_topic(spark, base_dir, name)) for name in ("alert_topic", "alert_topic_open")]
+    rejected = topics[0].unionByName(topics[1])
+    return rejected.groupBy(F.to_date("kafka_ts").alias("kafka_date"), "error").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("kafka_ts").alias("first_offset_ts"),
+        F.max("kafka_ts").alias("last_offset_ts"),
+    )

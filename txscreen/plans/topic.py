@@ -118,6 +118,30 @@ def detect_full_topic_backfill(spark, base_dir, clock=None, cfg: RuleConfig = DE
     return flagged.withColumn("detected_at", clock_column(clock)).select(*ALERT_OUTPUT)
 
 
+def alert_corrections(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """What to raise, retract or change among the live alerts once every message is judged at its own time.
+
+    Live alerts follow arrival order, settled ones event time. Each side keeps
+    only its alerts before the two are compared.
+    """
+    acc = stage(_accepted(spark, base_dir).select(*T.DECODED_COLUMNS), "topic-accepted")
+    live = filter_suspicious(evaluate_arrivals(acc, cfg), "full").select(*T.KAFKA_KEY, F.col("reasons").alias("live"))
+    settled = filter_suspicious(
+        evaluate_full(acc, cfg, order=("transaction_id", "kafka_partition", "kafka_offset")), "full"
+    ).select(*T.KAFKA_KEY, F.col("reasons").alias("settled"))
+    none = F.array().cast("array<string>")
+    both = live.join(settled, list(T.KAFKA_KEY), "full_outer").select(
+        *T.KAFKA_KEY, F.coalesce("live", none).alias("live_reasons"), F.coalesce("settled", none).alias("settled_reasons")
+    )
+    action = (
+        F.when(F.size("live_reasons") == 0, F.lit("raise")).when(F.size("settled_reasons") == 0, F.lit("retract")).otherwise(F.lit("change"))
+    )
+    differing = both.where(F.col("live_reasons") != F.col("settled_reasons")).withColumn("action", action)
+    return differing.join(acc.select(*T.KAFKA_KEY, "transaction_id", "user_id", "event_time"), list(T.KAFKA_KEY)).select(
+        *T.KAFKA_KEY, "transaction_id", "user_id", "event_time", "action", "live_reasons", "settled_reasons"
+    )
+
+
 def velocity_by_arrival_time(spark, base_dir, cfg: RuleConfig = DEFAULT_RULES, exec_cfg: ExecConfig = DEFAULT_EXEC):
     """Velocity timed by broker arrival, the closest replay of wall-clock counting."""
     c = _classified(spark, base_dir).where(F.col("error").isNull() | (F.col("error") == "bad_timestamp"))

@@ -66,9 +66,9 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         .when(~F.col("_utf8"), F.lit("not_utf8"))
         .when(v.isNull(), F.lit("invalid_json"))
         .when(~F.col("_obj"), F.lit("not_object"))
-        .when(~amount_ok, F.lit("bad_amount"))
-        .when(~reasons_ok, F.lit("bad_reasons"))
+        .when(~F.coalesce(reasons_ok, F.lit(False)), F.lit("bad_reasons"))
         .when(F.col("detected_at").isNull(), F.lit("bad_detected_at"))
+        .when(~amount_ok, F.lit("bad_amount"))
     )
     reasons = F.transform(F.col("_reasons_v"), lambda x: F.try_variant_get(x, "$", "string"))
     classified = df.select(
