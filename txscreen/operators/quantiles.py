@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SHIFTS = (48, 32, 16, 0)
+# Up to so many groups and quantiles go to where the values are; the values then never move.
+_FEW = 100_000
 
 
 def _unsigned(v):
@@ -55,9 +57,11 @@ def exact_quantiles(
         .checkpoint(eager=True)
     )
     keys = [*group_cols, "q"]
+    few = targets.count() <= _FEW
     prev_shift = 64
     for shift in _SHIFTS:
         probe = targets.select(*keys, "k", "prefix")
+        probe = F.broadcast(probe) if few else probe
         cand = vals.join(probe, list(group_cols), "inner")
         if prev_shift < 64:
             cand = cand.where(F.shiftrightunsigned(F.col("_u"), prev_shift) == F.col("prefix"))

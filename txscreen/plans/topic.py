@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_EXEC, DEFAULT_RULES, ExecConfig, RuleConfig
+from txscreen.functions.timeparse import iso_event_time
 from txscreen.operators.history import HistorySpec, apply_history
-from txscreen.operators.offsets import offset_ranges, outside
+from txscreen.operators.offsets import RANGES_SCHEMA, offset_ranges, unseen
 from txscreen.operators.quantiles import exact_quantiles
 from txscreen.operators.reasons import clock_column, filter_suspicious
 from txscreen.operators.totals import count_distinct_with_null, with_totals
 from txscreen.plans.detect import evaluate_arrivals, evaluate_full
-from txscreen.session import load_table, stage, utc_session
+from txscreen.session import load_table, new_run_dir, passing_tables, stage, utc_session
+from txscreen.sinks.increments import (
+    NUMBER, all_increments, increment_path, increments_before, is_whole, newest, next_increment, write_changed,
+)
 from txscreen.sources import topic as T
 
 ALERT_OUTPUT = (
@@ -394,27 +398,42 @@ SNAPSHOT_SCHEMA = "user_id string, as_of timestamp, times array<bigint>, amounts
 
 
 def update_snapshot_table(spark, base_dir: str, snapshot_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Merge the topic's new messages into the versioned snapshot table at ``snapshot_dir``.
+    """Merge the topic's new messages into the snapshot table at ``snapshot_dir``.
 
-    The first run starts from ``user_history``.  Each run records the offset
-    ranges merged so far; a rerun merges only messages outside them, so
-    repeating a run changes nothing and lower offsets that land later count.  The snapshot and the offsets are
-    replaced atomically (new version, then the marker).
+    The first run starts from ``user_history``; later ones write only the users
+    that sent something.  A run records the offset ranges of exactly the rows
+    it read, so messages that land meanwhile are merged by the next one.  The
+    ranges are written last and finish the run: one that stops before is
+    repeated from the same state.
     """
-    from txscreen.sinks.tables import read_table, replace_table
-
-    snapshot = read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
-    if snapshot is None:
-        snapshot = user_history(spark, base_dir)
-    offsets = read_table(spark, f"{snapshot_dir}/offsets")
-    acc = _accepted(spark, base_dir)
-    if offsets is not None:
-        acc = outside(acc, offsets)
-    acc = stage(acc.select(*T.DECODED_COLUMNS), "snapshot-new-messages")
-    as_of = tx_topic(spark, base_dir).agg(F.max("kafka_ts").alias("_as_of"))
-    replace_table(merge_snapshot(snapshot, acc, as_of, cfg), f"{snapshot_dir}/snapshot")
-    replace_table(offset_ranges(tx_topic(spark, base_dir), offsets), f"{snapshot_dir}/offsets")
-    return read_table(spark, f"{snapshot_dir}/snapshot", SNAPSHOT_SCHEMA)
+    number = next_increment(spark, f"{snapshot_dir}/offsets")
+    known = increments_before(spark, f"{snapshot_dir}/snapshot", number, SNAPSHOT_SCHEMA)
+    if known is None:
+        known = user_history(spark, base_dir).withColumn(NUMBER, F.lit(-1).cast("long"))
+    seen = increments_before(spark, f"{snapshot_dir}/offsets", number, RANGES_SCHEMA)
+    seen = None if seen is None else seen.drop(NUMBER)
+    with passing_tables(spark, "snapshot") as keep:
+        landed = keep(T.classify_transactions(tx_topic(spark, base_dir)).select(*T.DECODED_COLUMNS, "error"), "messages")
+        ranges = keep(offset_ranges(landed), "ranges")
+        as_of = keep(landed.agg(F.max("kafka_ts").alias("_as_of")), "as_of")
+        new = unseen(landed, ranges, seen).where(F.col("error").isNull() & F.col("user_id").isNotNull()).dropDuplicates(list(T.KAFKA_KEY))
+        touched = newest(known, ["user_id"]).join(new.select("user_id").distinct(), "user_id", "left_semi")
+        write_changed(merge_snapshot(touched, new, as_of, cfg), known, f"{snapshot_dir}/snapshot", number, ["user_id"])
+        as_of.write.mode("overwrite").parquet(increment_path(f"{snapshot_dir}/as_of", number))
+        noted = offset_ranges(landed, seen) if is_whole(number) else ranges
+        noted.write.mode("overwrite").parquet(increment_path(f"{snapshot_dir}/offsets", number))
+    return read_snapshot_table(spark, snapshot_dir, cfg)
+
+
+def read_snapshot_table(spark, snapshot_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The snapshot after the last finished run, as of the latest arrival it knew."""
+    number = next_increment(spark, f"{snapshot_dir}/offsets")
+    rows = newest(increments_before(spark, f"{snapshot_dir}/snapshot", number, SNAPSHOT_SCHEMA), ["user_id"])
+    as_of = spark.read.schema("_as_of timestamp").parquet(increment_path(f"{snapshot_dir}/as_of", number - 1))
+    lower = F.unix_micros("_as_of") - F.lit(cfg.velocity_window_us)
+    return with_totals(rows, as_of).select(
+        "user_id", F.col("_as_of").alias("as_of"), F.filter("times", lambda t: t > lower).alias("times"), "amounts"
+    )
 
 
 def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -436,35 +455,55 @@ def user_history_merge(spark, base_dir, new_as_of=None, cfg: RuleConfig = DEFAUL
 # --- keyed tables ---------------------------------------------------------
 
 
-def stateless_decoded(spark, base_dir) -> DataFrame:
-    """Messages the three-rule detector can read (null amount allowed, time unparsed)."""
-    c = _classified(spark, base_dir).where(F.col("error_stateless").isNull())
-    return c.select(
-        "kafka_partition", "kafka_offset", "transaction_id", "user_id", "amount", "country",
-        F.col("timestamp_text").alias("timestamp"),
-    )
+ARCHIVE_SCHEMA = (
+    "kafka_partition int, kafka_offset bigint, transaction_id string, user_id string, amount double, "
+    "country string, timestamp string, event_date date"
+)
 
 
-def archive_rows_from_topic(decoded: DataFrame) -> DataFrame:
-    """Typed archive rows with the UTC event date of their time text (NULL when unparsable)."""
-    from txscreen.functions.timeparse import iso_event_time
+def load_archive(spark, base_dir: str, table_dir: str) -> None:
+    """Append the topic's new messages to the archive at ``table_dir``, and what does not decode to its ``rejected``.
 
-    return decoded.withColumn("event_date", F.to_date(iso_event_time(F.col("timestamp"))))
+    A load writes only messages whose offsets no earlier one held.  Its offsets
+    are written last and finish it: a load that stops before is repeated.
+    """
+    number = next_increment(spark, f"{table_dir}/offsets")
+    seen = increments_before(spark, f"{table_dir}/offsets", number, RANGES_SCHEMA)
+    seen = None if seen is None else seen.drop(NUMBER)
+    error = F.col("error_stateless")
+    with passing_tables(spark, "archive-load") as keep:
+        decoded = T.classify_transactions(tx_topic(spark, base_dir)).select(
+            *T.KAFKA_KEY, "kafka_ts", "transaction_id", "user_id", "amount", "country", F.col("timestamp_text").alias("timestamp"),
+            F.to_date(iso_event_time(F.col("timestamp_text"))).alias("event_date"),
+            F.when(error.isNotNull(), F.col("value_text")).alias("value_text"), error.alias("error"),
+        )
+        landed = keep(decoded, "messages")
+        ranges = keep(offset_ranges(landed), "ranges")
+        new = unseen(landed, ranges, seen).dropDuplicates(list(T.KAFKA_KEY))
+        rows = new.where(F.col("error").isNull()).drop("kafka_ts", "value_text", "error")
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(increment_path(f"{table_dir}/rows", number))
+        rejected = new.where(F.col("error").isNotNull()).select(*T.KAFKA_KEY, "kafka_ts", "value_text", "error")
+        rejected.write.mode("overwrite").parquet(increment_path(f"{table_dir}/rejected", number))
+        noted = offset_ranges(landed, seen) if is_whole(number) else ranges
+        noted.write.mode("overwrite").parquet(increment_path(f"{table_dir}/offsets", number))
 
 
 def topic_to_archive_load(spark, base_dir, table_dir: str | None = None) -> DataFrame:
-    """Land decoded messages as a typed table partitioned by event date.
+    """Land decoded messages as a typed table partitioned by event date; returns the table after the load.
 
-    Reloading offsets already present adds nothing (rows are keyed by
-    partition and offset).  Returns the table after the load.
+    Loading offsets again adds nothing.
     """
-    from txscreen.session import new_run_dir
-    from txscreen.sinks.tables import append_new_keys, read_table
-
     table_dir = table_dir or new_run_dir(spark, "archive-load")
-    rows = archive_rows_from_topic(stateless_decoded(spark, base_dir))
-    append_new_keys(rows, table_dir, list(T.KAFKA_KEY), partition_by=("event_date",))
-    return read_table(spark, table_dir)
+    load_archive(spark, base_dir, table_dir)
+    loads = next_increment(spark, f"{table_dir}/offsets")
+    columns = [part.split()[0] for part in ARCHIVE_SCHEMA.split(", ")]
+    return all_increments(spark, f"{table_dir}/rows", loads, ARCHIVE_SCHEMA).select(*columns)
+
+
+ALERT_TABLE_SCHEMA = (
+    "kafka_partition int, kafka_offset bigint, transaction_id string, user_id string, amount double, "
+    "country string, timestamp string, event_time timestamp, reasons array<string>, detected_at timestamp"
+)
 
 
 def alert_table_upsert(spark, base_dir, table_dir: str | None = None, runs: int = 2,
@@ -474,11 +513,9 @@ def alert_table_upsert(spark, base_dir, table_dir: str | None = None, runs: int
     Reruns and replays never duplicate an alert; a rerun's row replaces the
     earlier one (newer ``detected_at``).  Returns the table after the last run.
     """
-    from txscreen.session import new_run_dir
-    from txscreen.sinks.tables import merge_into_table, read_table
-
-    table_dir = table_dir or new_run_dir(spark, "alert-table")
+    table_dir, key = table_dir or new_run_dir(spark, "alert-table"), list(T.KAFKA_KEY)
     for _ in range(runs):
-        alerts = topic_alerts_arrival_order(spark, base_dir, cfg=cfg).drop("extras")
-        merge_into_table(alerts, table_dir, list(T.KAFKA_KEY), "detected_at")
-    return read_table(spark, table_dir)
+        number = next_increment(spark, table_dir)
+        known = increments_before(spark, table_dir, number, ALERT_TABLE_SCHEMA)
+        write_changed(topic_alerts_arrival_order(spark, base_dir, cfg=cfg).drop("extras"), known, table_dir, number, key)
+    return newest(increments_before(spark, table_dir, next_increment(spark, table_dir), ALERT_TABLE_SCHEMA), key)

@@ -21,6 +21,18 @@ def increment_path(base: str, number: int) -> str:
     return f"{base.rstrip('/')}/{NUMBER}={number:012d}"
 
 
+def next_increment(spark: SparkSession, base: str) -> int:
+    """One more than the last finished increment under ``base``.
+
+    A job that writes several tables asks the one it writes last: if it stops
+    before that, its next run takes the same number and replaces what it left.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = storage.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"{NUMBER}=*/_SUCCESS")) or []
+    return max((int(s.getPath().getParent().getName().split("=")[1]) + 1 for s in done), default=0)
+
+
 def is_whole(number: int) -> bool:
     """Whether the increment ``number`` must hold the whole table."""
     return number % WHOLE_EVERY == 0
@@ -35,6 +47,14 @@ def increments_before(spark: SparkSession, base: str, number: int, schema: str)
     return spark.read.schema(f"{schema}, {NUMBER} bigint").option("basePath", base).parquet(*paths)
 
 
+def all_increments(spark: SparkSession, base: str, number: int, schema: str) -> DataFrame:
+    """All increments before ``number``, for tables to which rows are only added."""
+    if number == 0:
+        return spark.createDataFrame([], schema)
+    paths = [increment_path(base, i) for i in range(number)]
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop(NUMBER)
+
+
 def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For every key the row of the latest increment."""
     others = [c for c in rows.columns if c not in (*key, NUMBER)]

@@ -1,4 +1,4 @@
-"""Versioned tables in a shared folder: atomic replace and keyed merge.
+"""Versioned tables in a shared folder: atomic replace.
 
 A table lives under ``base``: each write goes to a new ``v=<n>`` folder, and the
 highest version with Spark's ``_SUCCESS`` file is current.  That file appears in
@@ -8,8 +8,8 @@ that stops at any point leaves the previous version in place.  (A table format w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -50,32 +50,3 @@ def replace_table(df: DataFrame, base: str, partition_by: tuple[str, ...] = ())
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base.rstrip('/')}/v={version:08d}")
     return version
-
-
-def merge_by_key(existing: DataFrame | None, updates: DataFrame, key: list[str], newer: str) -> DataFrame:
-    """Upsert: one row per key, the update replacing an existing row.
-
-    Within ``updates``, the row with the greatest ``newer`` wins.  Keys are
-    unique message coordinates, so the window partitions stay small.
-    """
-    updates = updates.withColumn("_merge_rank", F.lit(1))
-    if existing is not None:
-        updates = updates.unionByName(existing.withColumn("_merge_rank", F.lit(0)))
-    w = Window.partitionBy(*key).orderBy(F.col("_merge_rank").desc(), F.col(newer).desc())
-    return updates.withColumn("_merge_rn", F.row_number().over(w)).where("_merge_rn = 1").drop("_merge_rn", "_merge_rank")
-
-
-def merge_into_table(updates: DataFrame, base: str, key: list[str], newer: str, schema: str | None = None) -> int:
-    """Merge ``updates`` into the versioned table at ``base`` atomically."""
-    existing = read_table(updates.sparkSession, base, schema)
-    return replace_table(merge_by_key(existing, updates, key, newer), base)
-
-
-def append_new_keys(updates: DataFrame, base: str, key: list[str], partition_by: tuple[str, ...] = (),
-                    schema: str | None = None) -> int:
-    """Append rows whose key is not in the table yet (idempotent reloads)."""
-    existing = read_table(updates.sparkSession, base, schema)
-    if existing is not None:
-        fresh = updates.join(existing.select(*key), key, "left_anti")
-        updates = existing.unionByName(fresh)
-    return replace_table(updates, base, partition_by)
