@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Sequence
 
@@ -20,9 +21,11 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
+# Signs that form one match after a word.
+_SIGNS = string.punctuation
 _WORD_START = re.compile(r" (?=\S)")
-# Words whose ids one worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# Words whose ids one worker remembers.
+REMEMBERED_WORDS = 1_200_000
 # Pieces of other kinds, such as punctuation, that it remembers.
 REMEMBERED_PIECES = 1 << 16
 
@@ -42,28 +45,46 @@ def _from_latin() -> dict[int, str]:
 
 def as_characters(piece: str) -> str:
     """A piece of text with each of its UTF-8 bytes written as its character."""
+    if piece.isascii() and piece.isprintable():
+        return piece.replace(" ", byte_characters()[32])
     return piece.encode("utf-8", "replace").decode("latin-1").translate(_from_latin())
 
 
 class WordIds(dict):
-    """Ids of a word that follows a space, as little-endian unsigned 32-bit integers; learnt when first asked for."""
+    """Ids of a word that follows a space, as little-endian unsigned 32-bit integers; learnt when first asked for.
+
+    When it is full, the words in use move to a second dictionary, from which
+    those still met come back; the rest go with the next move.
+    """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = REMEMBERED_WORDS):
         super().__init__()
-        self._remembered = remembered
+        self._most = max(1, remembered // 2)
+        self._older: dict[str, bytes] = {}
         self._encode = encode
         self._other_piece = functools.lru_cache(REMEMBERED_PIECES)(self._encoded)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._remembered:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encoded(" " + word) if word.isalpha() else self._joined(word)
+        if len(self) >= self._most:
+            self._older = dict(self)
             self.clear()
-        ids = self[word] = self._encoded(" " + word) if word.isalpha() else self._pieces(" " + word)
+        self[word] = ids
         return ids
 
     def _encoded(self, piece: str) -> bytes:
         ids = self._encode(as_characters(piece))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _joined(self, word: str) -> bytes:
+        """The ids of a word with other characters: most are plain but for the signs at their end."""
+        plain = word.rstrip(_SIGNS)
+        if plain.isalpha():
+            return self[plain] + self._other_piece(word[len(plain) :])
+        return self._pieces(" " + word)
+
     def _pieces(self, text: str) -> bytes:
         """The ids of any text; its plain words are looked up like all others."""
         pieces = SPLIT.findall(text)

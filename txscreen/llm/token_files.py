@@ -29,7 +29,7 @@ _SKIPPABLE, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _CHECKSUMS = 0x80
 # A null key is stored as the smallest 64-bit integer.
 NULL_KEY = -(1 << 63)
-LEVEL = 3
+LEVEL = 1
 # Ids handed to Spark at once when a file is read.
 READ_BYTES = 8 << 20
 
