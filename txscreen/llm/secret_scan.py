@@ -6,7 +6,7 @@ reads every text once and shuffles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -26,14 +26,19 @@ def _value(least: int) -> str:
 NAMES = "key|token|secret|passw|pwd|auth|credential|private|bearer"
 # A secret's name and what stands between it and its value.
 LEAD = f"(?i:{NAMES})" + r"[A-Za-z0-9_\-]{0,24}[\"']?\s{0,3}(?::=|=>|[=:])\s{0,3}(?:(?i:bearer|basic|token)\s{1,3})?[\"']?"
-# Short strings count only after a secret's name, which is then part of the match.
-NAMED = f"{LEAD}{_value(6)}"
-CANDIDATE = f"{NAMED}|(?<!{CHARACTER})(?={CHARACTER}{{16}})(?!{CHARACTER}{{0,60}}{LEAD}{CHARACTER}){_value(16)}"
+# What stands before a password in an address such as scheme://user:password@host.
+LOGIN = r"://[^\s:/@\"']{1,60}:"
+# Short strings, and those with other signs, count only after a secret's name or in a login, which is then part of the match.
+NAMED = f"{LEAD}(?:(?<=[\"'])[^\\s\"']{{6,100}}(?=[\"'])|{_value(6)})|{LOGIN}[^\\s/@\"']{{6,100}}(?=@)"
+# Files written into a text as base64 are no secrets.
+CANDIDATE = f"{NAMED}|(?<!{CHARACTER})(?<!;base64,)(?={CHARACTER}{{16}})(?!{CHARACTER}{{0,60}}{LEAD}{CHARACTER}){_value(16)}"
 # Beginnings that services give to their keys.
 PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "sk_live_", "sk-", "xoxb-", "xoxp-", "AIza", "glpat-", "eyJ")
 # Characters around a candidate that count as its neighbourhood.
 BEFORE, AFTER = 40, 12
 REPLACEMENT = "[SECRET]"
+# Matches whose positions are added up together.
+BLOCK = 200
 TREES, DEPTH = 24, 5
 # Frequent fragments of words in the languages of the corpus; random strings have few of them.
 FRAGMENTS = (
@@ -63,7 +68,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
         "case_changes": F.regexp_count(candidate, F.lit("(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])")) / length,
         "dictionary": _share(F.lower(candidate), fragments),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
-        "named": before.rlike(name).cast("double"),
+        "named": before.rlike(f"{name}|{LOGIN}$").cast("double"),
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("double"),
         "test_path": F.coalesce(path.rlike("(?i)test|example|sample|mock"), F.lit(False)).cast("double"),
         "words": _share(before, "[a-z]{2,}"),
@@ -71,29 +76,60 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
     }
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def candidates(text: Column) -> Column:
-    """An array of all candidates of a text, each with its position (from 1) and neighbourhood."""
+    """An array of all candidates of a text, each with its position (from 1) and neighbourhood.
+
+    The work grows in proportion to the text, however many candidates it has.
+    """
+    places_of = "array<struct<candidate:string,start:int>>"
+
     def add(known: Column, c: Column) -> Column:
         start = known["end"] + F.length(c["gaps"])
-        lead = F.regexp_extract(c["found"], f"^({LEAD}){_value(6)}$", 1)
+        lead = F.regexp_extract(c["found"], f"^(?:{LEAD}|{LOGIN})(?=[^\\s\"']{{6,}}$)", 0)
         value = F.substring(c["found"], F.length(lead) + 1, F.length(c["found"]))
         place = F.struct(value.alias("candidate"), (start + F.length(lead)).alias("start"))
         return F.struct((start + F.length(c["found"])).alias("end"), F.concat(known["places"], F.array(place)).alias("places"))
 
-    def seen(c: Column) -> Column:
+    def placed(cut: Column) -> Column:
+        # Positions add up within blocks, then over blocks: one long array would be copied for every match.
+        none = F.struct(F.lit(0).alias("end"), F.array().cast(places_of).alias("places"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(cut) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda k: F.aggregate(F.slice(cut, k * BLOCK + 1, BLOCK), none, add))
+        return F.when(F.size(cut) > 0, _with(blocks, joined)).otherwise(F.array().cast(places_of))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(1)), lambda known, b: F.concat(known, F.array(F.element_at(known, -1) + b["end"])))
+
+        def moved(starts: Column) -> Column:
+            return F.flatten(F.transform(blocks, lambda b, k: F.transform(b["places"], lambda c: F.struct(
+                c["candidate"].alias("candidate"), (c["start"] + F.get(starts, k)).alias("start")
+            ))))
+
+        return _with(starts, moved)
+
+    def seen(wide: Column, c: Column) -> Column:
+        def part(first: Column, length: Column) -> Column:
+            return F.decode(F.substring(wide, 4 * first - 3, 4 * length), "UTF-32")
+
         at, start = c["start"], F.greatest(c["start"] - BEFORE, F.lit(1))
         return F.struct(
             c["candidate"].alias("candidate"),
             at.alias("start"),
-            F.substring(text, start, at - start).alias("before"),
-            F.substring(text, at + F.length(c["candidate"]), F.lit(AFTER)).alias("after"),
+            part(start, at - start).alias("before"),
+            part(at + F.length(c["candidate"]), F.lit(AFTER)).alias("after"),
         )
 
     # What lies between the matches gives their positions; nothing follows the last gap.
     found, gaps = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE, -1)
     cut = F.filter(F.arrays_zip(found.alias("found"), gaps.alias("gaps")), lambda c: c["found"].isNotNull())
-    none = F.struct(F.lit(1).alias("end"), F.array().cast("array<struct<candidate:string,start:int>>").alias("places"))
-    return F.transform(F.aggregate(cut, none, add, lambda known: known["places"]), seen)
+    # Four bytes a character, so that a neighbourhood is found without reading all text before it.
+    wide = F.encode(F.when(F.size(found) > 0, text).otherwise(""), "UTF-32")
+    return _with(_with(cut, placed), lambda places: _with(wide, lambda w: F.transform(places, lambda c: seen(w, c))))
 
 
 def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
@@ -129,6 +165,9 @@ def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
     prose = pick(["see the commit ", "the file has checksum ", "and then there was ", "in order of ", "Ref ", "id = ", "url: ", "AND THE "], "prose")
     lead = pick(["the thing was in ", "and for that ", "", "config\n", "ANDING THE ", "export ", "https://web/?"], "lead")
     given = F.concat(lead, name, pick([" = ", "=", "=", ": ", " := "], "sign"), pick(['"', "'", "", ""], "quote"))
+    signs = F.concat(pick(["!", "p@", "#", "$x"], "sign1"), password, pick(["!", "#7", "%", "&z"], "sign2"))
+    login = F.concat(lead, pick(["postgres://admin:", "mysql://root:", "https://user:", "redis://app:"], "login"))
+    dotted = F.concat(first(words, few), pick([".", ".", "://"], "dot"), pick(parts, "d1"), F.lit("."), pick(parts, "d2"))
     bearer = F.concat(lead, pick(["Authorization: Bearer ", "authorization: bearer ", "Bearer "], "bearer"))
     random = pick([sha, F.upper(sha), md, mixed, first(mixed, some)], "random")
     service = F.concat(pick(list(PREFIXES), "prefix"), pick([F.upper(first(sha, F.lit(16))), first(mixed, some), mixed], "rest"))
@@ -142,6 +181,9 @@ def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (first(pick([mixed, md], "short"), few), given, True),
         (password, given, True),
         (random, bearer, True),
+        (signs, pick([given, login], "open"), True),
+        (pick([password, first(mixed, few)], "login2"), login, True),
+        (dotted, given, False),
         (service, pick([prose, given], "where"), True),
         (first(mixed, some + 4), prose, True),
         (pick([sha, md, F.upper(sha)], "hash"), prose, False),
