@@ -127,9 +127,13 @@ def candidates(text: Column) -> Column:
     # What lies between the matches gives their positions; nothing follows the last gap.
     found, gaps = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE, -1)
     cut = F.filter(F.arrays_zip(found.alias("found"), gaps.alias("gaps")), lambda c: c["found"].isNotNull())
-    # Four bytes a character, so that a neighbourhood is found without reading all text before it.
-    wide = F.encode(F.when(F.size(found) > 0, text).otherwise(""), "UTF-32")
-    return _with(_with(cut, placed), lambda places: _with(wide, lambda w: F.transform(places, lambda c: seen(w, c))))
+
+    def neighbourhoods(cut: Column) -> Column:
+        # Four bytes a character, so that a neighbourhood is found without reading all text before it.
+        wide = F.encode(F.when(F.size(cut) > 0, text).otherwise(""), "UTF-32")
+        return _with(wide, lambda w: F.transform(placed(cut), lambda c: seen(w, c)))
+
+    return _with(cut, neighbourhoods)
 
 
 def training_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
