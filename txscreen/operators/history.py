@@ -40,6 +40,7 @@ _OWNED_RANK = "_hist_owned_rank"
 _OWNED_N = "_hist_owned_n"
 _LOCAL = "_hist_local"
 _CARRY = "_hist_carry"
+_NEXT = "_hist_next"
 
 
 def user_key(user: Column) -> Column:
@@ -55,6 +56,10 @@ class HistorySpec:
     ``amount`` (a double column) enables the rising-amount flag, written to
     ``rapid_col``.  Rows without an amount count in the windows only; they must
     come before all other rows of their user.
+
+    ``window_starts`` maps an output column to a trailing window and gives the
+    earliest time in it; ``amounts_col`` keeps the amounts that the rising-amount
+    flag was judged on (oldest first, the row's own last).
     """
 
     user: str
@@ -64,6 +69,8 @@ class HistorySpec:
     amount: str | None = None
     rapid_col: str = "rapid_flag"
     dedup: tuple[str, ...] = ()
+    window_starts: tuple[tuple[str, int], ...] = ()
+    amounts_col: str | None = None
 
 
 def rising_amount_flag(history: Column, cfg: RuleConfig = DEFAULT_RULES) -> Column:
@@ -129,7 +136,7 @@ def apply_history(
     ``(time_us, *order)``, nulls first.  Rows equal on ``spec.dedup`` are
     copies of one message and are evaluated once.
     """
-    widest = max([w for _, w in spec.windows], default=0)
+    widest = max([w for _, w in spec.windows + spec.window_starts], default=0)
     width = slice_width_us(widest, exec_cfg)
     t = F.col(spec.time_us)
     own_slice = F.expr(f"(`{spec.time_us}` - pmod(`{spec.time_us}`, {width})) div {width}")
@@ -156,6 +163,11 @@ def apply_history(
     for name, win_us in spec.windows:
         expired = Window.partitionBy(_UKEY, _SLICE).orderBy(t).rangeBetween(Window.unboundedPreceding, -int(win_us))
         out = out.withColumn(name, F.col(_RN) - F.count(F.lit(1)).over(expired))
+    for name, win_us in spec.window_starts:
+        # The row after the last expired one opens the window; growing frames keep this linear.
+        expired = Window.partitionBy(_UKEY, _SLICE).orderBy(t).rangeBetween(Window.unboundedPreceding, -int(win_us))
+        first = F.min(t).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        out = out.withColumn(_NEXT, F.lead(t).over(w)).withColumn(name, F.coalesce(F.max(_NEXT).over(expired), first)).drop(_NEXT)
 
     if spec.amount is None:
         return out.where(~F.col(_CTX)).drop(_UKEY, _SLICE, _CTX, _RN)
@@ -178,6 +190,8 @@ def apply_history(
         F.concat(F.coalesce(F.col(_CARRY), F.array().cast("array<double>")), F.col(_LOCAL))
     )
     hist = F.slice(full, F.greatest(F.size(full) - (keep - 1), F.lit(1)), keep)
+    if spec.amounts_col:
+        joined = joined.withColumn(spec.amounts_col, hist)
     return joined.withColumn(spec.rapid_col, rising_amount_flag(hist, cfg)).drop(
         _UKEY, _SLICE, _CTX, _RN, _LOCAL, _OWNED_RANK, _OWNED_N, _CARRY
     )

@@ -69,6 +69,7 @@ def evaluate_full(
     dedup: tuple[str, ...] = (),
     extra_rules: Sequence[Rule] = (),
     dated_rules: Sequence[DatedRules] = (),
+    evidence: bool = False,
 ) -> DataFrame:
     """Evaluate all five rules on every row and add ``reasons`` (compact form).
 
@@ -80,6 +81,9 @@ def evaluate_full(
     (``kafka_ts``) at or after the instant of an entry of ``dated_rules`` is
     judged by the latest such entry instead of ``cfg``, over the same history;
     the rising-amount rule always follows ``cfg``.
+
+    ``evidence`` also keeps what the history rules saw: ``window_start``, the
+    earliest time counted, and ``last_amounts``, the row's own amount last.
     """
     amount = rules.rule_amount(F.col("amount"))
     if CARRIED in df.columns:
@@ -98,8 +102,12 @@ def evaluate_full(
         windows=tuple((name, width) for width, name in counts.items()),
         amount="_rule_amount",
         dedup=tuple(dedup),
+        window_starts=(("window_start", cfg.velocity_window_us),) if evidence else (),
+        amounts_col="last_amounts" if evidence else None,
     )
     hist = apply_history(prepared, spec, cfg, exec_cfg)
+    if evidence:
+        hist = hist.withColumn("window_start", F.timestamp_micros("window_start"))
     reasons = labelled(_full_rules(cfg, VELOCITY_COUNT))
     for valid_from, dated in entries:
         found = labelled(_full_rules(dated, counts[dated.velocity_window_us]))
