@@ -29,8 +29,8 @@ SLICES = 64
 PIVOTS = 3
 # Shingles of a family, and visitors, that one task compares at once.
 FAMILY_SHINGLES, VISITORS = 1 << 20, 2000
-# Rows of a table of ids that may be broadcast; a larger one is joined by a shuffle.
-SMALL = 4_000_000
+# Size up to which a table of ids is broadcast; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 # Earlier shingles that tell whether two sets have met before in the index.
 EARLIER = 2
 # Families of up to so many sets are compared by the parities of each set before any set is fetched.
@@ -70,8 +70,10 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is known to be small."""
-    return F.broadcast(rows) if rows.count() <= SMALL else rows
+    """Mark a stored table of numbers and digests for broadcast if it takes at most BROADCAST_BYTES in memory."""
+    # A hashed row has 24 bytes besides its columns, and its buffer may be half empty.
+    width = 2 * (24 + sum(48 if field.dataType.typeName() == "string" else 8 for field in rows.schema))
+    return F.broadcast(rows) if rows.count() * width <= BROADCAST_BYTES else rows
 
 
 def _parity(found: np.ndarray) -> bytes:
