@@ -131,3 +131,25 @@ def test_batches_equal_one_run_and_keep_little(spark):
         history = spark.createDataFrame(history_after(judged, [RuleConfig()]).collect(), HISTORY_SCHEMA)
     assert got == reasons_of(evaluate_arrivals(whole).collect())
     assert {r.user_id: (len(r.times), len(r.amounts)) for r in history.collect()} == {"hot": (5, 4), None: (5, 4)}
+
+
+def test_velocity_with_a_lateness_bound_goes_on_from_batch_to_batch(spark, tmp_path):
+    """Late messages count what is still within their window; too late ones are dropped, copies count once."""
+    source, job = str(tmp_path / "topic"), str(tmp_path / "job")
+
+    def at(offset, seconds, **fields):
+        return message(offset, timestamp=(START + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%SZ"), **fields)
+
+    def run(*rows):
+        land(spark, source, rows)
+        stream = jobs.read_topic_files(spark, source)
+        jobs.start_watermarked_velocity(stream, f"{job}/out", f"{job}/checkpoint").awaitTermination()
+        return {r.kafka_offset: r.trailing_count for r in jobs.read_output(spark, f"{job}/out", "velocity").collect()}
+
+    first = [at(0, 0), at(1, 100), at(2, 100), at(3, 900), at(4, 900, user_id=None), at(5, 0, amount="much")]
+    assert run(*first) == {0: 1, 1: 2, 2: 3, 3: 1, 4: 1}
+    # The watermark is now at 300 seconds. Offset 1 lands again.
+    assert run(at(6, 300), at(7, 301), at(8, 399), at(9, 1000), at(10, 900), first[1]) == {
+        0: 1, 1: 2, 2: 3, 3: 1, 4: 1, 7: 3, 8: 4, 9: 3, 10: 2}
+    kept = spark.read.parquet(f"{job}/out/recent/batch=000000000001")
+    assert {r.kafka_offset for r in kept.collect()} == {3, 4, 7, 8, 9, 10}

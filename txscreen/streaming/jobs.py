@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscreen.config import DEFAULT_RULES, RuleConfig
 from txscreen.functions import payload as P
 from txscreen.operators.carried import CARRIED, HISTORY_SCHEMA, history_after, history_of_snapshot
-from txscreen.operators.history import user_key
+from txscreen.operators.history import HistorySpec, apply_history
 from txscreen.operators.offsets import RANGES_SCHEMA, offset_ranges, outside, unseen
 from txscreen.operators.reasons import TX_COLUMNS, clock_column, reasons_positional, stateless_suspicious
 from txscreen.plans.detect import DatedRules, Rule, evaluate_arrivals
@@ -30,11 +30,6 @@ from txscreen.session import enable_json_last_key_wins, passing_tables
 from txscreen.sinks.increments import NUMBER, increment_path, increments_before, is_whole, newest, write_changed
 from txscreen.sinks.messages import alert_lines, alert_message, stateless_alert_messages
 from txscreen.sources import topic as T
-from txscreen.streaming.state import (
-    WATERMARKED_OUTPUT_SCHEMA,
-    WATERMARKED_STATE_SCHEMA,
-    make_watermarked_velocity_function,
-)
 
 TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
 
@@ -127,6 +122,9 @@ EVALUATED_COLUMNS = (
 )
 
 
+RECENT_COLUMNS = (*KEY, "user_id", "event_time")
+
+
 def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
@@ -277,36 +275,43 @@ def start_watermarked_velocity(
     cfg: RuleConfig = DEFAULT_RULES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Event-time velocity with a lateness bound; per-user state expires."""
-    c = T.classify_transactions(stream).where(F.col("error").isNull())
-    rows = (
-        c.select(
-            user_key(F.col("user_id")).alias("_ukey"),
-            "kafka_partition",
-            "kafka_offset",
-            "user_id",
-            "event_time",
-            F.unix_micros("event_time").alias("event_us"),
-        )
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["kafka_partition", "kafka_offset", "event_time"])
-    )
-    out = rows.groupBy("_ukey").applyInPandasWithState(
-        make_watermarked_velocity_function(cfg),
-        WATERMARKED_OUTPUT_SCHEMA,
-        WATERMARKED_STATE_SCHEMA,
-        "append",
-        "EventTimeTimeout",
+    """Event-time velocity with a lateness bound; per-user state expires.
+
+    The watermark lies ``lateness`` before the latest event time of all earlier
+    micro-batches. Messages that are not after it are dropped. ``recent`` holds,
+    beside the output, the messages that a later one can still count.
+    """
+    spark = stream.sparkSession
+    window = F.expr(f"INTERVAL {int(cfg.velocity_window_seconds)} SECONDS")
+    spec = HistorySpec(
+        user="user_id", time_us="event_us", order=("is_new", *KEY), windows=(("trailing_count", cfg.velocity_window_us),), dedup=T.KAFKA_KEY
     )
 
+    def watermark(times: DataFrame) -> Column:
+        latest = times.agg(F.max(F.unix_micros("event_time"))).first()[0]
+        return F.timestamp_micros(F.lit(latest).cast("long")) - F.lit(lateness).cast("interval")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "kafka_partition", "kafka_offset", "user_id", F.timestamp_micros("event_us").alias("event_time"),
-            "trailing_count", "flag",
-        ).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/velocity", batch_id))
+        with passing_tables(spark, "velocity") as keep:
+            landed = keep(T.classify_transactions(batch).select(*RECENT_COLUMNS, "error"), "messages")
+            messages = new_messages(landed, keep(offset_ranges(landed), "ranges"), out_dir, batch_id)
+            rows = messages.where(F.col("error").isNull()).select(*RECENT_COLUMNS)
+            earlier = spark.createDataFrame([], rows.schema)
+            if batch_id > 0:
+                earlier = spark.read.schema(rows.schema).parquet(_batch_path(f"{out_dir}/recent", batch_id - 1))
+                rows = rows.where(F.coalesce(F.col("event_time") > watermark(earlier), F.lit(True)))
+            both = rows.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+            counted = apply_history(both.withColumn("event_us", F.unix_micros("event_time")), spec, cfg).where("is_new")
+            count = F.col("trailing_count").cast("long")
+            judged = counted.select(*RECENT_COLUMNS, count.alias("trailing_count"), (count > cfg.velocity_max_count).alias("flag"))
+            judged.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/velocity", batch_id))
+        judged = spark.read.schema(judged.schema).parquet(_batch_path(f"{out_dir}/velocity", batch_id))
+        seen = judged.select(*RECENT_COLUMNS).unionByName(earlier)
+        recent = seen.where(F.col("event_time") > watermark(seen) - window)
+        recent.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/recent", batch_id))
 
     return (
-        out.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
