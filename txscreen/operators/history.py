@@ -81,14 +81,16 @@ def rising_amount_flag(history: Column, cfg: RuleConfig = DEFAULT_RULES) -> Colu
     times the mean of the earlier ones (summed oldest first).
     """
     n = F.size(history)
-    earlier = F.slice(history, 1, n - 1)
-    later = F.slice(history, 2, n - 1)
-    rising = F.forall(F.zip_with(earlier, later, lambda a, b: a < b), lambda x: x)
-    total = F.aggregate(earlier, F.lit(0.0), lambda acc, x: acc + x)
+    # Newest first, NULL beyond the oldest; plain expressions, as this runs for every row.
+    last = [F.try_element_at(history, F.lit(-i)) for i in range(1, cfg.rapid_history + 1)]
+    rising, total = F.lit(True), F.lit(0.0)
+    for older, later in zip(last[1:], last):
+        rising = rising & F.coalesce(older < later, F.lit(True))
+    for amount in reversed(last[1:]):
+        total = total + F.coalesce(amount, F.lit(0.0))
     mean = total / (n - 1)
-    current = F.element_at(history, -1)
     return F.coalesce(
-        (n >= F.lit(cfg.rapid_min_history)) & rising & (current > mean * F.lit(float(cfg.rapid_factor))),
+        (n >= F.lit(cfg.rapid_min_history)) & rising & (last[0] > mean * F.lit(float(cfg.rapid_factor))),
         F.lit(False),
     )
 
@@ -175,7 +177,7 @@ def apply_history(
     keep = cfg.rapid_history
     owned_amount = F.when(~F.col(_CTX), F.col(spec.amount))
     out = (
-        out.withColumn(_LOCAL, F.collect_list(owned_amount).over(w.rowsBetween(-(keep - 1), 0)))
+        out.withColumn(_LOCAL, F.array_compact(F.array(*[F.lag(owned_amount, i).over(w) for i in range(keep - 1, -1, -1)])))
         .withColumn(
             _OWNED_RANK,
             F.sum(F.when(~F.col(_CTX), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)),
