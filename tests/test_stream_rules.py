@@ -153,3 +153,12 @@ def test_velocity_with_a_lateness_bound_goes_on_from_batch_to_batch(spark, tmp_p
         0: 1, 1: 2, 2: 3, 3: 1, 4: 1, 7: 3, 8: 4, 9: 3, 10: 2}
     kept = spark.read.parquet(f"{job}/out/recent/batch=000000000001")
     assert {r.kafka_offset for r in kept.collect()} == {3, 4, 7, 8, 9, 10}
+
+
+def test_alerts_without_unknown_fields_are_the_same_alerts(spark, tmp_path):
+    rows = [message(0, amount=7000, note="x"), message(1), message(2, country="XX")]
+    land(spark, str(tmp_path / "tx_topic.parquet"), [*rows, rows[0], rows[2]])
+    with_fields = topic.topic_alerts_arrival_order(spark, str(tmp_path))
+    without = topic.topic_alerts_arrival_order(spark, str(tmp_path), extras=False)
+    assert without.columns == [c for c in with_fields.columns if c != "extras"]
+    assert by_message(without) == by_message(with_fields) and without.count() == 2
