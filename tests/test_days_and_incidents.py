@@ -128,3 +128,19 @@ def test_quality_counts_both_topics(spark, data_dir):
             want.setdefault((r.kafka_ts.date(), r.error), []).append(r.kafka_ts)
     got = {(r.kafka_date, r.error): (r.messages, r.first_offset_ts, r.last_offset_ts) for r in alerts.alert_topic_quality(spark, base).collect()}
     assert got == {k: (len(v), min(v), max(v)) for k, v in want.items()}
+
+
+def test_days_are_read_from_one_decoded_topic(spark, tmp_path, monkeypatch):
+    calls, classify = [], daily.T.classify_transactions
+    monkeypatch.setattr(daily.T, "classify_transactions", lambda raw: calls.append(1) or classify(raw))
+    rows = []
+    for i, day in enumerate((2, 3, 5)):
+        at = dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+        payload = {"transaction_id": f"T{i}", "user_id": "u", "amount": 9000, "timestamp": at.strftime("%Y-%m-%dT%H:%M:%SZ")}
+        rows.append((0, i, at, bytearray(json.dumps(payload).encode())))
+    raw = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary")
+    snapshot = spark.createDataFrame([], "user_id string, times array<bigint>, amounts array<double>")
+    daily.screen_days(raw, snapshot, str(tmp_path / "run"))
+    balance = daily.read_days(spark, str(tmp_path / "run"), "balance", daily.BALANCE_SCHEMA).orderBy("kafka_date").collect()
+    assert [(r.kafka_date.day, r.messages, r.alerts) for r in balance] == [(2, 1, 1), (3, 1, 1), (5, 1, 1)]
+    assert len(calls) == 1

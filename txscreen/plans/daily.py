@@ -35,10 +35,22 @@ def screen_day(
 
     Histories come from the day ``before``, or from ``snapshot`` on the first day.
     """
-    spark = topic.sparkSession
-    enable_json_last_key_wins(spark)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     arrived = topic.where((F.col("kafka_ts") >= F.lit(start)) & (F.col("kafka_ts") < F.lit(start + dt.timedelta(days=1))))
+    with passing_tables(topic.sparkSession, "daily-messages") as keep:
+        screen_decoded(keep(_decoded(arrived), "messages"), day, run_dir, before, snapshot, cfg)
+
+
+def _decoded(topic: DataFrame) -> DataFrame:
+    enable_json_last_key_wins(topic.sparkSession)
+    return T.classify_transactions(topic).select(*T.DECODED_COLUMNS, "value_text", "error")
+
+
+def screen_decoded(
+    decoded: DataFrame, day: dt.date, run_dir: str, before: dt.date | None, snapshot: DataFrame, cfg: RuleConfig = DEFAULT_RULES
+) -> None:
+    """:func:`screen_day` on the day's messages when they are decoded already."""
+    spark = decoded.sparkSession
     if before is None:
         history = history_of_snapshot(snapshot, [cfg])
     else:
@@ -49,7 +61,6 @@ def screen_day(
         return spark.read.schema(df.schema).parquet(_day_path(run_dir, table, day))
 
     with passing_tables(spark, "daily") as keep:
-        decoded = keep(T.classify_transactions(arrived).select(*T.DECODED_COLUMNS, "value_text", "error"), "messages")
         bad = decoded.where(F.col("error").isNotNull()).select(*KEY, "kafka_ts", "value_text", "error")
         rejected = put(bad.dropDuplicates(KEY), "rejected")
         accepted = decoded.where(F.col("error").isNull())
@@ -70,10 +81,15 @@ def screen_day(
 
 
 def screen_days(topic: DataFrame, snapshot: DataFrame, run_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> None:
-    """Screen every day on which messages arrived, oldest first."""
-    days = [r.day for r in topic.select(F.to_date("kafka_ts").alias("day")).distinct().orderBy("day").collect()]
-    for before, day in zip([None, *days], days):
-        screen_day(topic, day, run_dir, before, snapshot, cfg)
+    """Screen every day on which messages arrived, oldest first.
+
+    The topic is read and decoded once, into a table with a folder for each day.
+    """
+    with passing_tables(topic.sparkSession, "daily-messages") as keep:
+        decoded = keep(_decoded(topic).withColumn("day", F.to_date("kafka_ts")), "messages", "day")
+        days = [r.day for r in decoded.select("day").distinct().orderBy("day").collect()]
+        for before, day in zip([None, *days], days):
+            screen_decoded(decoded.where(F.col("day") == F.lit(day)).drop("day"), day, run_dir, before, snapshot, cfg)
 
 
 def read_days(spark: SparkSession, run_dir: str, table: str, schema: str) -> DataFrame:
