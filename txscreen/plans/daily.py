@@ -18,7 +18,7 @@ from txscreen.plans.detect import evaluate_arrivals
 from txscreen.session import enable_json_last_key_wins, load_table, new_run_dir, passing_tables, utc_session
 from txscreen.sinks.increments import NUMBER, newest
 from txscreen.sources import topic as T
-from txscreen.streaming.jobs import alerts_as_sent
+from txscreen.streaming.jobs import alerts_as_sent, with_alert_texts
 
 KEY = list(T.KAFKA_KEY)
 BALANCE_SCHEMA = "messages bigint, rejected bigint, alerts bigint, unflagged bigint, active_users bigint, known_users bigint"
@@ -64,11 +64,10 @@ def screen_decoded(
         bad = decoded.where(F.col("error").isNotNull()).select(*KEY, "kafka_ts", "value_text", "error")
         rejected = put(bad.dropDuplicates(KEY), "rejected")
         accepted = decoded.where(F.col("error").isNull())
-        judged = evaluate_arrivals(accepted.select(*T.DECODED_COLUMNS), cfg, history=history, dedup=T.KAFKA_KEY)
-        screened = keep(judged, "screened")
+        judged = evaluate_arrivals(accepted.drop("error"), cfg, history=history, dedup=T.KAFKA_KEY)
+        screened = keep(with_alert_texts(judged), "screened")
         new = screened.where(~F.col(CARRIED))
-        texts = accepted.select(*KEY, "value_text").dropDuplicates(KEY)
-        alerts = put(alerts_as_sent(new.where(F.size("reasons") > 0), texts).drop("value"), "alerts")
+        alerts = put(alerts_as_sent(new.where(F.size("reasons") > 0)).drop("value"), "alerts")
 
         def numbered(df: DataFrame, number: int) -> DataFrame:
             return df.withColumn(NUMBER, F.lit(number))

@@ -91,7 +91,7 @@ def new_messages(landed: DataFrame, ranges: DataFrame, out_dir: str, batch_id: i
     known = increments_before(landed.sparkSession, f"{out_dir}/offsets", batch_id, RANGES_SCHEMA)
     if known is not None:
         known = known.drop(NUMBER)
-    noted = offset_ranges(landed, known) if is_whole(batch_id) else ranges
+    noted = offset_ranges(landed, known) if known is not None and is_whole(batch_id) else ranges
     noted.write.mode("overwrite").parquet(increment_path(f"{out_dir}/offsets", batch_id))
     return unseen(landed, ranges, known)
 
@@ -129,9 +129,14 @@ def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def alerts_as_sent(flagged: DataFrame, texts: DataFrame, clock=None) -> DataFrame:
+def with_alert_texts(judged: DataFrame) -> DataFrame:
+    """``judged`` with the payload texts of alerts only, as no other text is read again."""
+    return judged.withColumn("value_text", F.when(F.size("reasons") > 0, F.col("value_text")))
+
+
+def alerts_as_sent(flagged: DataFrame, clock=None) -> DataFrame:
     """Alert rows with unknown fields (``extras``), detection time and wire form (``value``), from their payload texts."""
-    sent = flagged.join(texts, KEY).withColumn("_v", F.parse_json("value_text")).withColumn("detected_at", clock_column(clock))
+    sent = flagged.withColumn("_v", F.parse_json("value_text")).withColumn("detected_at", clock_column(clock))
     return sent.select(
         *[c for c in FULL_ALERT_COLUMNS if c not in ("extras", "detected_at")],
         P.extras_map(F.col("_v"), T.TX_FIELDS + T.ALERT_OWNED_FIELDS).alias("extras"),
@@ -190,18 +195,15 @@ def start_full_stream(
             history = spark.createDataFrame([], HISTORY_SCHEMA) if known is None else newest(known, ["user_id"])
             accepted = messages.where(F.col("error").isNull())
             judged = evaluate_arrivals(
-                accepted.select(*T.DECODED_COLUMNS), cfg, history=history, dedup=T.KAFKA_KEY,
-                extra_rules=extra_rules, dated_rules=dated_rules,
+                accepted.drop("error"), cfg, history=history, dedup=T.KAFKA_KEY, extra_rules=extra_rules, dated_rules=dated_rules
             )
-            judged = judged.withColumn("velocity_flag", F.col("trailing_count") > cfg.velocity_max_count)
-            screened = keep(judged, "screened")
+            screened = keep(with_alert_texts(judged), "screened")
             write_changed(history_after(screened, configs), known, f"{out_dir}/history", batch_id, ["user_id"])
 
             new = screened.where(~F.col(CARRIED))
             if write_evaluated:
                 put(new.select(*EVALUATED_COLUMNS), "evaluated")
-            texts = accepted.select(*KEY, "value_text").dropDuplicates(KEY)
-            put(alerts_as_sent(new.where(F.size("reasons") > 0), texts), "alerts")
+            put(alerts_as_sent(new.where(F.size("reasons") > 0)), "alerts")
         alerts = spark.read.parquet(_batch_path(f"{out_dir}/alerts", batch_id))
         alerts.select("value").write.mode("overwrite").text(_batch_path(f"{out_dir}/alert_messages", batch_id))
         lines = alert_lines(alerts)
