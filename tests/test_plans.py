@@ -4,6 +4,7 @@ import os
 
 from txscreen.plans.detect import detect_stateless, evaluate_full_archive
 from txscreen.sources.events import events_as_transactions
+from txscreen.sources.topic import decode_transactions
 
 
 def _plan(df) -> str:
@@ -26,3 +27,8 @@ def test_full_detector_batch_plan(spark, data_dir):
     assert plan.count("REPARTITION_BY_COL") == 1
     assert plan.count("WindowGroupLimit") == 2
     assert plan.count("Exchange hashpartitioning(_hist_ukey") >= 1
+
+
+def test_decoding_tells_field_types_without_patterns(spark, data_dir):
+    topic = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_topic.parquet"))
+    assert "regexp_extract" not in _plan(decode_transactions(topic))
