@@ -2,7 +2,9 @@
 
 import os
 
-from txscreen.plans.detect import detect_stateless, evaluate_full_archive
+from txscreen.operators.carried import HISTORY_SCHEMA
+from txscreen.plans.detect import detect_stateless, evaluate_arrivals, evaluate_full_archive
+from txscreen.session import short_scans
 from txscreen.sources.events import events_as_transactions
 from txscreen.sources.topic import decode_transactions
 
@@ -32,3 +34,22 @@ def test_full_detector_batch_plan(spark, data_dir):
 def test_decoding_tells_field_types_without_patterns(spark, data_dir):
     topic = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_topic.parquet"))
     assert "regexp_extract" not in _plan(decode_transactions(topic))
+
+
+def test_arrivals_are_judged_in_two_passes_over_a_user(spark, data_dir):
+    """One pass drops copies and one judges; four more prepare the slices of busy users."""
+    topic = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_topic.parquet"))
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    judged = evaluate_arrivals(decode_transactions(topic), history=history, dedup=("kafka_partition", "kafka_offset"))
+    assert _plan(judged).count("Window [") == 2 + 4
+
+
+def test_scans_form_several_tasks_for_each_core(spark):
+    name = "spark.sql.files.minPartitionNum"
+    spark.conf.unset(name)
+    short_scans(spark)
+    assert int(spark.conf.get(name)) > spark.sparkContext.defaultParallelism
+    spark.conf.set(name, "3")
+    short_scans(spark)
+    assert spark.conf.get(name) == "3"
+    spark.conf.unset(name)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_EXEC, DEFAULT_RULES, MICROS_PER_SECOND, ExecConfig, RuleConfig
-from txscreen.operators.history import rising_amount_flag, slice_width_us, user_key
+from txscreen.operators.history import rising_amounts, slice_width_us, user_key
 
 ARRIVAL_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
@@ -29,9 +29,8 @@ _SLICE = "_arr_slice"
 _TIME = "_arr_time"
 _AMOUNT = "_arr_amount"
 _LATEST = "_arr_latest"
-_AMOUNTS = "_arr_amounts"
 _BEFORE = "_arr_before"
-_HELPERS = (_USER, _BUSY, _SLICE, _TIME, _AMOUNT, _LATEST, _AMOUNTS, _BEFORE)
+_HELPERS = (_USER, _BUSY, _SLICE, _TIME, _AMOUNT, _LATEST, _BEFORE)
 
 
 def _arrivals() -> tuple:
@@ -105,12 +104,20 @@ def judge_arrivals(
     rows = _without_copies(rows.unionByName(starts, allowMissingColumns=True), dedup)
 
     order, so_far = _arrivals()
-    amounts = [F.lag(_AMOUNT, i).over(order) for i in range(cfg.rapid_history - 1, 0, -1)]
-    rows = rows.withColumn(_LATEST, F.max(_TIME).over(so_far)).withColumn(_AMOUNTS, F.array_compact(F.array(*amounts, F.col(_AMOUNT))))
-    for name, (window_us, count) in limits.items():
-        within = F.lag(_LATEST, count).over(order) > F.col(_LATEST) - window_us
-        rows = rows.withColumn(name, F.coalesce(within, F.lit(False)))
-    judged = rows.where(F.col(_BEFORE).isNull())
-    return judged.withColumn("effective_time", F.timestamp_micros(_LATEST)).withColumn(
-        "rapid_flag", rising_amount_flag(F.col(_AMOUNTS), cfg)
-    ).drop(*_HELPERS)
+    earlier = [f"{_AMOUNT}_{i}" for i in range(1, cfg.rapid_history)]
+    reached = {count: f"{_LATEST}_{count}" for _, count in limits.values()}
+    # All in one pass over a user's rows: the latest time, also as it was some messages ago, and the last amounts.
+    rows = rows.withColumns({
+        _LATEST: F.max(_TIME).over(so_far),
+        **{name: F.max(_TIME).over(order.rowsBetween(Window.unboundedPreceding, -count)) for count, name in reached.items()},
+        **{name: F.lag(_AMOUNT, i).over(order) for i, name in enumerate(earlier, 1)},
+    })
+    amounts = [F.col(name) for name in (_AMOUNT, *earlier)]
+    known = sum((a.isNotNull().cast("int") for a in amounts), F.lit(0))
+    flags = {
+        name: F.coalesce(F.col(reached[count]) > F.col(_LATEST) - window_us, F.lit(False)) for name, (window_us, count) in limits.items()
+    }
+    judged = rows.where(F.col(_BEFORE).isNull()).withColumns(
+        {**flags, "effective_time": F.timestamp_micros(_LATEST), "rapid_flag": rising_amounts(amounts, known, cfg)}
+    )
+    return judged.drop(*_HELPERS, *earlier, *reached.values())

@@ -25,6 +25,7 @@ dropped there, without another shuffle or sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,9 +81,14 @@ def rising_amount_flag(history: Column, cfg: RuleConfig = DEFAULT_RULES) -> Colu
     strictly below the next, and the current amount exceeds ``rapid_factor``
     times the mean of the earlier ones (summed oldest first).
     """
-    n = F.size(history)
-    # Newest first, NULL beyond the oldest; plain expressions, as this runs for every row.
-    last = [F.try_element_at(history, F.lit(-i)) for i in range(1, cfg.rapid_history + 1)]
+    return rising_amounts([F.try_element_at(history, F.lit(-i)) for i in range(1, cfg.rapid_history + 1)], F.size(history), cfg)
+
+
+def rising_amounts(last: Sequence[Column], n: Column, cfg: RuleConfig = DEFAULT_RULES) -> Column:
+    """RAPID_INCREASE on the ``n`` last amounts, newest first, NULL beyond the oldest.
+
+    Plain expressions, as this runs for every row.
+    """
     rising, total = F.lit(True), F.lit(0.0)
     for older, later in zip(last[1:], last):
         rising = rising & F.coalesce(older < later, F.lit(True))

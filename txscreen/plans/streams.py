@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txscreen.config import DEFAULT_RULES, RuleConfig
 from txscreen.plans.detect import DatedRules, Rule
-from txscreen.session import load_table, new_run_dir, utc_session
+from txscreen.session import load_table, new_run_dir, short_scans, utc_session
 from txscreen.streaming import jobs as J
 
 FULL_ALERTS_SCHEMA = (
@@ -48,6 +48,7 @@ def run_full_stream(
     ``options`` go to :func:`txscreen.streaming.jobs.start_full_stream`.
     """
     utc_session(spark)
+    short_scans(spark)
     stream = J.read_topic_files(spark, source_path, max_files_per_trigger)
     query = J.start_full_stream(stream, f"{out_dir}/out", f"{out_dir}/checkpoint", cfg, snapshot, **options)
     query.awaitTermination()

@@ -129,9 +129,12 @@ def _batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
+ALERT_TEXTS = ("transaction_id", "country", "timestamp", "value_text")
+
+
 def with_alert_texts(judged: DataFrame) -> DataFrame:
-    """``judged`` with the payload texts of alerts only, as no other text is read again."""
-    return judged.withColumn("value_text", F.when(F.size("reasons") > 0, F.col("value_text")))
+    """``judged`` with the texts of alerts only, as those of other messages are not read again."""
+    return judged.withColumns({name: F.when(F.size("reasons") > 0, F.col(name)) for name in ALERT_TEXTS})
 
 
 def alerts_as_sent(flagged: DataFrame, clock=None) -> DataFrame:
