@@ -36,6 +36,12 @@ def test_decoding_tells_field_types_without_patterns(spark, data_dir):
     assert "regexp_extract" not in _plan(decode_transactions(topic))
 
 
+def test_decoding_takes_the_fields_from_the_parse_together(spark, data_dir):
+    topic = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_topic.parquet"))
+    plan = _plan(decode_transactions(topic))
+    assert "$.user_id" not in plan and "$.amount" not in plan
+
+
 def test_arrivals_are_judged_in_two_passes_over_a_user(spark, data_dir):
     """One pass drops copies and one judges; four more prepare the slices of busy users."""
     topic = spark.read.parquet(os.path.join(data_dir, "sf0.001", "tx_topic.parquet"))
